@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.operators import cleaning, outcomes, reports, rolling, windows
+from plantpulse.plans import backfill, dashboard, watermark
+from plantpulse.session import work_dir
 from plantpulse.schema import LANDING_FILES
 from plantpulse.sources import decode_readings, read_layer, table_path
 
@@ -192,3 +194,32 @@ def reading_counters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_outcome_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ANOMALY / CORRUPT / NORMAL verdict per source file."""
     return outcomes.file_outcome(bronze(spark, tables_dir))
+
+
+# Watermark trace -------------------------------------------------------------------
+
+
+def late_reading_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each silver reading with the watermark it met and its closed windows."""
+    return watermark.late_reading_report(silver(spark, tables_dir))
+
+
+def watermark_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold stream's watermark, drops and closed windows per batch."""
+    return watermark.watermark_progress(silver(spark, tables_dir))
+
+
+# Rebuild and dashboard -------------------------------------------------------------
+
+
+def gold_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rebuilt in one batch from the bronze snapshot, written to a new
+    folder under the session's checkpoint root and read back."""
+    return backfill.backfill_gold(spark, bronze(spark, tables_dir), work_dir(spark, "gold-backfill"))
+
+
+def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dashboard report and widget over the current layer files, as one
+    long frame."""
+    panels = dashboard.refresh_dashboard(spark, bronze(spark, tables_dir), silver(spark, tables_dir), gold(spark, tables_dir))
+    return dashboard.dashboard_panels(panels)
