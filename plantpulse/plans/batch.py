@@ -4,7 +4,8 @@ Each job takes a session and a folder holding the layer tables
 (``landing_files``, ``bronze_readings``, ``silver_readings``, ``gold_windows``,
 each ``<name>.parquet``) and returns the result as a DataFrame; nothing is
 collected. Reads go through the layer schemas, so Catalyst prunes columns and
-pushes filters into the Parquet scan.
+pushes filters into the Parquet scan; a scan with fewer splits than the
+cluster has cores is spread before the row-level work.
 """
 
 from __future__ import annotations
@@ -24,19 +25,19 @@ KPI_AS_OF = None
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_layer(spark, table_path(tables_dir, "bronze"), "bronze")
+    return read_layer(spark, table_path(tables_dir, "bronze"), "bronze", widen=True)
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_layer(spark, table_path(tables_dir, "silver"), "silver")
+    return read_layer(spark, table_path(tables_dir, "silver"), "silver", widen=True)
 
 
 def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_layer(spark, table_path(tables_dir, "gold"), "gold")
+    return read_layer(spark, table_path(tables_dir, "gold"), "gold", widen=True)
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_layer(spark, table_path(tables_dir, "landing"), LANDING_FILES)
+    return read_layer(spark, table_path(tables_dir, "landing"), LANDING_FILES, widen=True)
 
 
 # Gold windows -------------------------------------------------------------------------

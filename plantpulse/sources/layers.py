@@ -27,17 +27,29 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_layer(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over the cluster's cores when its scan yields fewer
+    splits than there are cores (a table stored as one large row group is read
+    by one task). A table stored as many files is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_layer(spark: SparkSession, path: str, schema: T.StructType | str, widen: bool = False) -> DataFrame:
     """Committed rows of a layer as a batch frame.
 
     A location that does not exist yet gives an empty frame with the layer's
-    columns; any other failure (unreadable files, wrong types) raises.
+    columns; any other failure (unreadable files, wrong types) raises. With
+    ``widen``, a scan narrower than the cluster is spread over all cores.
     """
     if isinstance(schema, str):
         schema = LAYER_SCHEMAS[schema]
     if not _path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    frame = spark.read.schema(schema).parquet(path)
+    return spread(frame) if widen else frame
 
 
 def stream_layer(
