@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.operators import cleaning, outcomes, reports, rolling, windows
-from plantpulse.plans import backfill, dashboard, watermark
+from plantpulse.plans import backfill, dashboard, live_board, watermark
 from plantpulse.session import work_dir
 from plantpulse.schema import LANDING_FILES
 from plantpulse.sources import decode_readings, read_layer, table_path
@@ -224,3 +224,8 @@ def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     long frame."""
     panels = dashboard.refresh_dashboard(spark, bronze(spark, tables_dir), silver(spark, tables_dir), gold(spark, tables_dir))
     return dashboard.dashboard_panels(panels)
+
+
+def live_board_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live board's counters after each ingested file, with each file's verdict."""
+    return live_board.board_timeline(bronze(spark, tables_dir))

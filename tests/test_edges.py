@@ -245,3 +245,21 @@ def test_sorted_reports(spark):
     trend = [(r["device_id"], r["window_start"]) for r in reports.temperature_trend(gold).collect()]
     assert trend == sorted(trend)
     assert [r["device_id"] for r in reports.device_overview(silver).collect()] == ["a", "b"]
+
+
+def test_live_board_timeline_ends_at_the_totals(spark, tables):
+    from plantpulse.plans import batch
+
+    timeline = batch.live_board_refresh_job(spark, tables)
+    last = timeline.orderBy(F.col("_ingested_time").desc(), F.col("_input_file_name").desc()).first()
+    totals = batch.reading_counters_job(spark, tables).first()
+    assert [last[c] for c in ["raw_readings", "clean_readings", "filtered_readings", "alerts"]] == [
+        totals[c] for c in ["raw_readings", "clean_readings", "filtered_readings", "alerts"]
+    ]
+    outcomes = {r["_input_file_name"]: r["outcome"] for r in timeline.collect()}
+    assert outcomes == {r["_input_file_name"]: r["outcome"] for r in batch.file_outcome_job(spark, tables).collect()}
+    steps = timeline.orderBy("_ingested_time", "_input_file_name").collect()
+    running = 0
+    for r in steps:
+        running += r["file_readings"]
+        assert r["raw_readings"] == running
