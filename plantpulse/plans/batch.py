@@ -229,3 +229,8 @@ def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_board_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live board's counters after each ingested file, with each file's verdict."""
     return live_board.board_timeline(bronze(spark, tables_dir))
+
+
+def device_gap_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: readings, first and last reading, longest silence between readings."""
+    return rolling.gap_report(silver(spark, tables_dir))
