@@ -10,8 +10,11 @@
 3. Bands of the signature form buckets. Each text is compared with the first
    text of its bucket, and linked when they share 0.8 of their distinct
    shingles. Texts of a bucket that are still in different classes are then
-   compared with each other, if their sizes and signature bits allow 0.8.
-   So a class of any size needs few comparisons, and no link is skipped.
+   compared with each other, if their sizes, signature bits and parities allow
+   0.8. So a class of any size needs few comparisons, and no link is skipped.
+   Parities count a set's shingles in ``PARITIES`` slots, modulo 2. Two sets
+   differ in at least as many shingles as parities, which rules out most pairs
+   for certain.
 4. Connected components of the links are the classes.
 """
 
@@ -31,9 +34,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
 PLACES = BANDS * BAND_ROWS
+#: A family of near copies gets about so many hubs, so that few of its texts miss all of them.
+HUBS = 4
 #: Signature bits that two texts of similarity 0.8 differ in: 25 of 250 on
 #: average; more than this many happen about once in 100,000 such pairs.
 MOST_BITS = 52
+PARITIES = 1024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -99,14 +105,17 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros((n, 256), dtype=np.uint8)
         bits[:, :PLACES], bits[:, 128:128 + PLACES] = winners & np.uint64(1), (winners >> np.uint64(1)) & np.uint64(1)
         size = np.bincount(text, minlength=n)
+        slots = text * PARITIES + (hashes % np.uint64(PARITIES)).astype(np.int64)
+        parities = (np.bincount(slots, minlength=n * PARITIES) & 1).astype(np.uint8).reshape(n, PARITIES)
+        sketch = np.packbits(np.hstack([bits, parities]), axis=1).view(np.int64)
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"),
             "digest": _binary(_set_digests(hashes, text, n)),
             "size": pa.array(size, pa.int64()),
             "buckets": pa.ListArray.from_arrays(
                 pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64))),
-            "bits": pa.ListArray.from_arrays(
-                pa.array(np.arange(n + 1) * 4, pa.int32()), pa.array(np.packbits(bits, axis=1).view(np.int64).ravel())),
+            "sketch": pa.ListArray.from_arrays(
+                pa.array(np.arange(n + 1) * sketch.shape[1], pa.int32()), pa.array(sketch.ravel())),
         })
 
 
@@ -142,20 +151,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     signed = staged(
         docs.select("doc_id", "text").mapInArrow(
             _signatures, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, size long, "
-            "buckets array<long>, bits array<long>"),
+            "buckets array<long>, sketch array<long>"),
         "signatures",
     )
     texts = staged(
         signed.filter("size > 0").groupBy("digest").agg(
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("size").alias("size"),
-            F.first("buckets").alias("buckets"), F.first("bits").alias("bits")),
+            F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch")),
         "texts",
     )
     placed = texts.select("digest", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("digest").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    order = F.xxhash64("digest", F.pmod("bucket", F.lit(HUBS)))
+    shared = placed.groupBy("bucket").agg(F.min_by("digest", order).alias("hub"), F.count("*").alias("n")).filter("n > 1")
     members = staged(placed.join(shared, "bucket"), "members")
 
-    involved = members.select("digest").distinct().join(texts, "digest").select("digest", "size", "bits", "first_id")
+    involved = members.select("digest").distinct().join(texts, "digest").select("digest", "size", "sketch")
     scanned = docs.select("text").mapInArrow(_shingle_sets, "digest binary, shingles array<int>")
     sets = staged(scanned.join(involved.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "shingles")
 
@@ -164,15 +174,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     roots = connected_components(links)
 
     facts = involved.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "digest", "size", *[F.col("bits")[k].alias(f"bits{k}") for k in range(4)],
+        "digest", "size", *[F.col("sketch")[k].alias(f"s{k}") for k in range(4 + PARITIES // 64)],
         F.coalesce("root", "digest").alias("root"))
     split = members.filter("n > 2").select("bucket", "digest").join(facts, "digest")
     open_buckets = split.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).filter("r0 <> r1")
     split = staged(split.join(open_buckets.select("bucket"), "bucket", "left_semi"), "open")
     x, y = split.alias("x"), split.alias("y")
-    differing = sum((F.bit_count(F.col(f"x.bits{k}").bitwiseXOR(F.col(f"y.bits{k}"))) for k in range(4)), F.lit(0))
+    differing = lambda longs: sum((F.bit_count(F.col(f"x.s{k}").bitwiseXOR(F.col(f"y.s{k}"))) for k in longs), F.lit(0))
+    most = (F.col("x.size") + F.col("y.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.digest") < F.col("y.digest"))
-                  & (F.col("x.root") != F.col("y.root")) & (differing <= MOST_BITS)
+                  & (F.col("x.root") != F.col("y.root")) & (differing(range(4)) <= MOST_BITS)
+                  & (differing(range(4, 4 + PARITIES // 64)) <= most)
                   & (F.col("x.size") >= similarity * F.col("y.size"))
                   & (F.col("y.size") >= similarity * F.col("x.size"))
                   ).select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")).distinct()
