@@ -35,13 +35,8 @@ def read_pieces(model_file: str) -> list[tuple[str, float, str]]:
     return [(model.id_to_piece(i).replace(BLANK, " "), model.get_score(i), kind(i)) for i in range(model.get_piece_size())]
 
 
-def _path(end: int, start: int, before) -> list[str]:
-    """The pieces that lead from ``start`` to ``end``."""
-    pieces = []
-    while end > start:
-        pieces.append(before(end))
-        end -= len(pieces[-1])
-    return pieces[::-1]
+#: Stand for what is no piece: the end of one, and a character that the model lacks.
+PART, UNKNOWN = -2, -1
 
 
 class PieceCoder:
@@ -52,18 +47,20 @@ class PieceCoder:
         self.scores = {text: score for text, score, kind in pieces if kind == "normal"}
         self.byte_ids = {int(text[3:5], 16): i for i, (text, _, kind) in enumerate(pieces) if kind == "byte"}
         self.longest = max(map(len, self.ids))
-        #: The ids of pieces, and None for what only ends one.
-        self.endings = {text[i:]: self.ids.get(text[i:]) for text in self.ids for i in range(len(text))}
+        #: The ids of pieces, and PART for what only ends one.
+        self.endings = {text[i:]: self.ids.get(text[i:], PART) for text in self.ids for i in range(len(text))}
+        self.texts = [text for text, _, _ in pieces]
+        self.lengths = [len(text) for text in self.texts]
         self.bytes_of = [
             bytes([int(text[3:5], 16)]) if kind == "byte" else text.encode() if kind == "normal" else b""
             for text, _, kind in pieces
         ]
         # No piece crosses from a word to the next one's blank, so words can be encoded one by one.
         self.by_word = not any(" " in text.lstrip(" ") for text in self.ids)
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
         #: For beginnings of words, the piece that ends at each position.
-        self.beginnings: dict[str, tuple[str, ...]] = {}
+        self.beginnings: dict[str, tuple[int, ...]] = {}
 
     def merged(self, text: str) -> list[str]:
         """A short text's pieces: the best-scored neighbours merge first, of equals the leftmost."""
@@ -74,43 +71,55 @@ class PieceCoder:
                 return parts
             parts[-best[1]:2 - best[1]] = ["".join(parts[-best[1]:2 - best[1]])]
 
-    def _holds(self, pair: tuple[str, str]) -> bool:
+    def _holds(self, left: int, right: int) -> bool:
         """Whether merging two neighbours' characters gives the two again."""
         if len(self.pairs) >= REMEMBERED:
             self.pairs.clear()
-        self.pairs[pair] = self.merged("".join(pair)) == [*pair]
-        return self.pairs[pair]
+        texts = [self.texts[left] if left >= 0 else "\uffff", self.texts[right]]
+        holds = self.pairs[left << 32 | right] = self.merged("".join(texts)) == texts
+        return holds
 
-    def _last(self, text: str, end: int, low: int, before) -> str:
-        """The piece that ends at ``end``, by the pieces that end at earlier positions."""
+    def _last(self, text: str, end: int, low: int, back) -> int:
+        """The piece that ends at ``end``, by the pieces ``back`` that end at earlier positions."""
         endings, pairs = self.endings, self.pairs
         for start in range(end - 1, low - 1, -1):
-            piece = text[start:end]
-            if piece not in endings:
+            piece = endings.get(text[start:end])
+            if piece is None:
                 break
-            if endings[piece] is not None:
-                pair = before(start), piece
-                if start == 0 or (pairs[pair] if pair in pairs else self._holds(pair)):
+            if piece >= 0:
+                if start == 0:
                     return piece
-        return text[end - 1]
-
-    def _ids(self, pieces: list[str]) -> Iterator[int]:
-        for piece in pieces:
-            yield from [self.ids[piece]] if piece in self.ids else map(self.byte_ids.__getitem__, piece.encode())
+                holds = pairs.get(back[start] << 32 | piece)
+                if holds or holds is None and self._holds(back[start], piece):
+                    return piece
+        return UNKNOWN
+
+    def _between(self, text: str, start: int, end: int, back) -> list[int]:
+        """Ids on the path from ``start`` to ``end``; unknown characters as bytes."""
+        ids = []
+        while end > start:
+            piece = back[end]
+            if piece >= 0:
+                ids.append(piece)
+                end -= self.lengths[piece]
+            else:
+                ids += [self.byte_ids[b] for b in reversed(text[end - 1].encode())]
+                end -= 1
+        return ids[::-1]
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a text that begins with a blank, given out as soon as they are final."""
-        back, done = {0: ""}, 0  # by position, the piece that ends there
+        back, done = {0: UNKNOWN}, 0  # by position, the piece that ends there
         for end in range(1, len(text) + 1):
-            back[end] = self._last(text, end, max(done, end - self.longest), back.__getitem__)
+            back[end] = self._last(text, end, max(done, end - self.longest), back)
             if end - done >= 8 * self.longest or end == len(text):
                 open_ends = set(range(max(done, end - self.longest + 1), end + 1)) if end < len(text) else {end}
                 while len(open_ends) > 1:
                     last = max(open_ends)
                     open_ends.remove(last)
-                    open_ends.add(last - len(back[last]))
+                    open_ends.add(last - (self.lengths[back[last]] if back[last] >= 0 else 1))
                 common = open_ends.pop()
-                yield from self._ids(_path(common, done, back.__getitem__))
+                yield from self._between(text, done, common, back)
                 back, done = {p: piece for p, piece in back.items() if p >= common}, common
 
     def _word(self, word: str) -> tuple[int, ...]:
@@ -124,10 +133,11 @@ class PieceCoder:
         beginnings, known = self.beginnings, len(word)
         while known and word[:known] not in beginnings:
             known -= 1
-        back = beginnings[word[:known]] if known else ("",)
+        back = list(beginnings[word[:known]]) if known else [UNKNOWN]
         for end in range(known + 1, len(word) + 1):
-            back = beginnings[word[:end]] = (*back, self._last(word, end, max(0, end - self.longest), back.__getitem__))
-        ids = self.words[word] = tuple(self._ids(_path(len(word), 0, back.__getitem__)))
+            back.append(self._last(word, end, max(0, end - self.longest), back))
+            beginnings[word[:end]] = tuple(back)
+        ids = self.words[word] = tuple(self._between(word, 0, len(word), back))
         return ids
 
     def encode(self, text: str) -> np.ndarray:
