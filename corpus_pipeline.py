@@ -36,9 +36,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, to the nearest whole time; never is possible."""
     times = mixing.mix_sources(docs).select(
-        F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_times")).filter("_times > 0")
-    taken = docs.join(times.dropDuplicates(["_id"]), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+        F.col("doc_id").alias("id"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("times"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    taken = rows.join(times.filter("times > 0").dropDuplicates(["id"]), F.col("doc_id").eqNullSafe(F.col("id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

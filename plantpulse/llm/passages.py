@@ -98,10 +98,12 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     cuts = passages.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
     kept = F.expr("""array_join(transform(
         sequence(0, size(removed)),
-        i -> substring(text, int(if(i = 0, 0, removed[i - 1].end)) + 1,
-                       int(if(i = size(removed), length(text), removed[i].start) - if(i = 0, 0, removed[i - 1].end)))), '')""")
-    return docs.join(cuts, "doc_id", "left").withColumn(
-        "text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns, "removed")
+        i -> substring(row.text, int(if(i = 0, 0, removed[i - 1].end)) + 1,
+                       int(if(i = size(removed), length(row.text), removed[i].start) - if(i = 0, 0, removed[i - 1].end)))), '')""")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(kept)
+    return rows.join(cuts, "doc_id", "left").select(
+        *[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns], "removed")
 
 
 def repeated_passages_job(spark: SparkSession, sf_dir: str) -> DataFrame:

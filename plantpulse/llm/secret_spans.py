@@ -115,15 +115,17 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping ones by a single mask."""
-    found = secret_spans(docs).groupBy("doc_id", "text_key").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_found")).withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    # (end of the text copied so far, text); a span inside an earlier one adds nothing.
-    masked = F.expr(f"""aggregate(_found, struct(0L AS at, '' AS done), (acc, s) -> struct(
+    found = secret_spans(docs).groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("found"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_key().alias("key"))
+    # Folds over the spans: where the copied text ends, and the text so far. A span inside an earlier one adds nothing.
+    masked = F.expr("""aggregate(found, struct(0L AS at, '' AS done), (acc, s) -> struct(
         greatest(acc.at, s.end) AS at,
-        if(s.start < acc.at, acc.done, concat(acc.done, substring(text, int(acc.at) + 1, int(s.start - acc.at)), '{mask}')) AS done),
-        acc -> concat(acc.done, substring(text, int(acc.at) + 1)))""")
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (text_key() == F.col("_key")), "left")
-    return joined.withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+        if(s.start < acc.at, acc.done, concat(acc.done, substring(row.text, int(acc.at) + 1, int(s.start - acc.at)), mask)) AS done),
+        acc -> concat(acc.done, substring(row.text, int(acc.at) + 1)))""")
+    joined = rows.join(found, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
+    text = F.when(F.col("found").isNull(), F.col("row.text")).otherwise(masked)
+    return joined.withColumn("mask", F.lit(mask)).select(
+        *[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def secret_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
