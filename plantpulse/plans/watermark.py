@@ -130,9 +130,9 @@ def watermark_progress(
         F.lit(0).cast("long").alias("_windows"),
     )
     timeline = ends.unionByName(batches)
-    following = Window.orderBy("_t", "_kind", "_batch").rowsBetween(0, Window.unboundedFollowing)
+    latest_first = Window.orderBy(F.desc("_t"), F.desc("_kind"), F.desc("_batch")).rowsBetween(Window.unboundedPreceding, 0)
     closing = timeline.select(
-        "_kind", "_windows", F.first("_batch", ignorenulls=True).over(following).alias("_closing_batch")
+        "_kind", "_windows", F.last("_batch", ignorenulls=True).over(latest_first).alias("_closing_batch")
     ).filter((F.col("_kind") == 0) & F.col("_closing_batch").isNotNull())
     closed = closing.groupBy(F.col("_closing_batch").alias("_ingested_time")).agg(
         F.sum("_windows").alias("windows_closed")

@@ -14,6 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from plantpulse.schema import LAYER_SCHEMAS, TABLE_NAMES
 
 
+#: Files are read whatever their date. Spark's file source would otherwise skip
+#: those dated over a week before the newest, such as copies that keep their dates.
+MAX_FILE_AGE = "36500d"
+
+
 def table_path(tables_dir: str, layer: str) -> str:
     """Location of a layer's table inside a tables directory."""
     name = TABLE_NAMES.get(layer, layer)
@@ -27,29 +32,17 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame over the cluster's cores when its scan yields fewer
-    splits than there are cores (a table stored as one large row group is read
-    by one task). A table stored as many files is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_layer(spark: SparkSession, path: str, schema: T.StructType | str, widen: bool = False) -> DataFrame:
+def read_layer(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Committed rows of a layer as a batch frame.
 
     A location that does not exist yet gives an empty frame with the layer's
-    columns; any other failure (unreadable files, wrong types) raises. With
-    ``widen``, a scan narrower than the cluster is spread over all cores.
+    columns; any other failure (unreadable files, wrong types) raises.
     """
     if isinstance(schema, str):
         schema = LAYER_SCHEMAS[schema]
     if not _path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    frame = spark.read.schema(schema).parquet(path)
-    return spread(frame) if widen else frame
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_layer(
@@ -61,7 +54,7 @@ def stream_layer(
     """Tail a layer table: each trigger emits the rows of newly committed files."""
     if isinstance(schema, str):
         schema = LAYER_SCHEMAS[schema]
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -2,7 +2,9 @@
 rolling frame. All rows are built here; device ids and files are made up."""
 
 import datetime as dt
+import os
 import random
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from plantpulse.operators import cleaning, reports, rolling, windows
 from plantpulse.operators.outcomes import file_outcome, reading_counters
 from plantpulse.schema import BRONZE, SILVER
-from plantpulse.sources import decode_readings
+from plantpulse.sources import decode_readings, read_landing_files
 
 from helpers import norm, ts
 
@@ -263,3 +265,29 @@ def test_live_board_timeline_ends_at_the_totals(spark, tables):
     for r in steps:
         running += r["file_readings"]
         assert r["raw_readings"] == running
+
+
+def test_text_after_an_array_makes_the_body_corrupt(spark):
+    bodies = ['[{"device_id":"a"}] junk', '[{"device_id":"a"}][{"device_id":"b"}]', '[{"device_id":"a"}],[]', ' [{"device_id":"a"}]\n']
+    files = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    rows = {r["n"]: (r["position"], r["device_id"], r["corrupt"]) for r in decode_readings(files, keep=["n"]).collect()}
+    assert rows == {0: (None, None, True), 1: (None, None, True), 2: (None, None, True), 3: (0, "a", False)}
+
+
+def test_files_with_old_dates_are_ingested(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    old = time.time() - 10 * 86400
+
+    def run():
+        stream = read_landing_files(spark, str(landing)).select("body")
+        writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint")).format("parquet")
+        writer.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
+
+    (landing / "first.json").write_text("[1]")
+    run()
+    (landing / "copied.json").write_text("[2]")
+    os.utime(landing / "copied.json", (old, old))
+    (landing / "new.json").write_text("[3]")
+    run()
+    assert {r["body"] for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {"[1]", "[2]", "[3]"}
