@@ -98,14 +98,11 @@ def alerts_by_device(gold: DataFrame) -> DataFrame:
     )
 
 
-def temperature_trend(gold: DataFrame) -> DataFrame:
+def temperature_trend(gold: DataFrame, ordered: bool = True) -> DataFrame:
     """Windowed mean temperature per device over window start, one point per
-    window (stored repeats collapse), ordered by device then time."""
-    return (
-        gold.select("device_id", "window_start", "avg_temperature")
-        .distinct()
-        .orderBy(F.col("device_id").asc_nulls_first(), F.col("window_start").asc())
-    )
+    window (stored repeats collapse), ordered by device then time if wanted."""
+    points = gold.select("device_id", "window_start", "avg_temperature").distinct()
+    return points.orderBy(F.col("device_id").asc_nulls_first(), F.col("window_start").asc()) if ordered else points
 
 
 def _as_of_column(as_of: dt.datetime | str | Column | None) -> Column:

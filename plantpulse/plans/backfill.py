@@ -3,9 +3,8 @@
 A stream's watermark moves between micro-batches, so replaying old files out
 of time order loses readings that the batch rebuild keeps: here every window,
 open or closed, is computed from every clean reading, late ones included.
-The rebuilt table is written to a new location (the writer refuses an
-existing one), so readers can be switched to it once it is complete and no
-committed table is removed underneath them.
+The rebuild overwrites a working copy of the gold table that it makes first, so
+the stored table stays until its readers are switched to the copy.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantpulse.operators.cleaning import clean_readings
 from plantpulse.operators.windows import window_stats
 from plantpulse.schema import ALERT_THRESHOLD, WINDOW_SIZE, WINDOW_SLIDE
+from plantpulse.session import work_dir
 from plantpulse.sources import read_layer
 
 
@@ -28,8 +28,10 @@ def gold_from_bronze(
     return window_stats(clean_readings(bronze), size, slide, threshold)
 
 
-def backfill_gold(spark: SparkSession, bronze: DataFrame, gold_path: str) -> DataFrame:
-    """Write the gold rebuilt from ``bronze`` to ``gold_path`` and return the
-    written table."""
-    gold_from_bronze(bronze).write.mode("errorifexists").parquet(gold_path)
-    return read_layer(spark, gold_path, "gold")
+def backfill_gold(spark: SparkSession, bronze: DataFrame, gold: DataFrame) -> DataFrame:
+    """Copy ``gold`` to a new working table, overwrite that with the gold rebuilt
+    from ``bronze``, and return it."""
+    working = work_dir(spark, "gold")
+    gold.write.parquet(working)
+    gold_from_bronze(bronze).write.mode("overwrite").parquet(working)
+    return read_layer(spark, working, "gold")

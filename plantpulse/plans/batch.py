@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantpulse.operators import cleaning, outcomes, reports, rolling, windows
 from plantpulse.plans import backfill, dashboard, live_board, watermark
-from plantpulse.session import work_dir
 from plantpulse.schema import LANDING_FILES
 from plantpulse.sources import decode_readings, read_layer, table_path
 
@@ -213,20 +213,24 @@ def watermark_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold rebuilt in one batch from the bronze snapshot, written to a new
-    folder under the session's checkpoint root and read back."""
-    return backfill.backfill_gold(spark, bronze(spark, tables_dir), work_dir(spark, "gold-backfill"))
+    """Gold rebuilt in one batch from the bronze snapshot, in place of the rows of
+    a working copy of the gold table."""
+    return backfill.backfill_gold(spark, bronze(spark, tables_dir), gold(spark, tables_dir))
 
 
 def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every dashboard report and widget over the current layer files, as one
-    long frame."""
-    panels = dashboard.refresh_dashboard(spark, bronze(spark, tables_dir), silver(spark, tables_dir), gold(spark, tables_dir))
+    """Every dashboard report and widget over the current layer files, as one long
+    frame. The ingestion count covers the hour up to the newest bronze batch, so
+    a refresh of unchanged layers gives the same rows."""
+    ingested = bronze(spark, tables_dir)
+    newest = ingested.agg(F.date_format(F.max("_ingested_time"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")).first()[0]
+    panels = dashboard.refresh_dashboard(
+        spark, ingested, silver(spark, tables_dir), gold(spark, tables_dir), newest, ordered=False)
     return dashboard.dashboard_panels(panels)
 
 
 def live_board_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live board's counters after each ingested file, with each file's verdict."""
+    """The live board after each ingested file: counters, verdict and the devices that the file touched."""
     return live_board.board_timeline(bronze(spark, tables_dir))
 
 

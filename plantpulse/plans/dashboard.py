@@ -26,7 +26,6 @@ SELECT _input_file_name,
        max(_ingested_time) AS ingestion_end
 FROM {prefix}bronze
 GROUP BY _input_file_name
-ORDER BY ingestion_end DESC
 """
 
 # Report 2: clean readings per device and status with 2-place exact means.
@@ -38,7 +37,6 @@ SELECT device_id,
        CAST(round(avg(try_cast(CASE WHEN NOT isnan(humidity) THEN humidity END AS DECIMAL(30, 10))), 2) AS DOUBLE) AS avg_humidity
 FROM {prefix}silver
 GROUP BY device_id, status
-ORDER BY device_id
 """
 
 # Report 3: gold windows flagged CRITICAL, newest first.
@@ -46,7 +44,6 @@ CRITICAL_WINDOWS_SQL = """
 SELECT device_id, window_start, window_end, avg_temperature, max_temperature, alert_status
 FROM {prefix}gold
 WHERE alert_status = 'CRITICAL'
-ORDER BY window_start DESC
 """
 
 
@@ -57,15 +54,18 @@ def refresh_dashboard(
     gold: DataFrame,
     as_of: dt.datetime | str | None = None,
     prefix: str = "",
+    ordered: bool = True,
 ) -> dict[str, DataFrame]:
-    """Register the layer views and return every report and widget by name."""
+    """Register the layer views and return every report and widget by name, each
+    in its order unless they are to be combined (``ordered=False``)."""
+    by = lambda order: f"ORDER BY {order}" if ordered else ""
     register_views(spark, {"bronze": bronze, "silver": silver, "gold": gold}, prefix)
     return {
-        "file_audit": spark.sql(FILE_AUDIT_SQL.format(prefix=prefix)),
-        "device_overview": spark.sql(DEVICE_OVERVIEW_SQL.format(prefix=prefix)),
-        "critical_windows": spark.sql(CRITICAL_WINDOWS_SQL.format(prefix=prefix)),
+        "file_audit": spark.sql(FILE_AUDIT_SQL.format(prefix=prefix) + by("ingestion_end DESC")),
+        "device_overview": spark.sql(DEVICE_OVERVIEW_SQL.format(prefix=prefix) + by("device_id")),
+        "critical_windows": spark.sql(CRITICAL_WINDOWS_SQL.format(prefix=prefix) + by("window_start DESC")),
         "alerts_by_device": reports.alerts_by_device(gold),
-        "temperature_trend": reports.temperature_trend(gold),
+        "temperature_trend": reports.temperature_trend(gold, ordered),
         "ingested_last_hour": reports.ingested_within(bronze, as_of),
     }
 

@@ -1,6 +1,6 @@
 """Sources and sinks: landed JSON files and the layer tables."""
 
-from plantpulse.sources.landing import decode_readings, read_landing_files, to_bronze
+from plantpulse.sources.landing import decode_readings, note_empty_files, read_landing_files, to_bronze
 from plantpulse.sources.layers import (
     read_layer,
     register_views,
@@ -11,6 +11,7 @@ from plantpulse.sources.layers import (
 
 __all__ = [
     "decode_readings",
+    "note_empty_files",
     "read_landing_files",
     "read_layer",
     "register_views",

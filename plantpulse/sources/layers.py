@@ -25,11 +25,12 @@ def table_path(tables_dir: str, layer: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path, which may hold wildcards, finds anything."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(fs.globStatus(hpath))
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -40,7 +41,7 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
     """
     if isinstance(schema, str):
         schema = LAYER_SCHEMAS[schema]
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -50,13 +51,17 @@ def stream_layer(
     path: str,
     schema: T.StructType | str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Tail a layer table: each trigger emits the rows of newly committed files."""
+    """Tail a layer table: each trigger emits the rows of newly committed files,
+    at most so many files or, where no number is given, so many bytes."""
     if isinstance(schema, str):
         schema = LAYER_SCHEMAS[schema]
     reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
 
 

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.streaming.statefulOperator.allowMultiple", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

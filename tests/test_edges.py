@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import random
 import time
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import Window
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 
 from plantpulse.operators import cleaning, reports, rolling, windows
 from plantpulse.operators.outcomes import file_outcome, reading_counters
+from plantpulse.operators.ranges import range_number
+from plantpulse.plans import batch
+from plantpulse.plans.backfill import backfill_gold
+from plantpulse.plans.live_board import board_timeline
 from plantpulse.schema import BRONZE, SILVER
-from plantpulse.sources import decode_readings, read_landing_files
+from plantpulse.sources import decode_readings, read_landing_files, register_views
 
-from helpers import norm, ts
+from helpers import norm, rows_of, ts
 
 NAN = float("nan")
 T0 = "2024-01-01T10:00:00.000Z"
@@ -157,25 +162,44 @@ def _brute_rolling(df, n):
     )
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 7, 60, 3600])
-def test_two_level_rolling_equals_single_window(spark, bucket_seconds):
-    rng = random.Random(bucket_seconds)
+@pytest.mark.parametrize("busy_share, seconds", [(0.4, 900), (0.9, 30), (0.9, 1)])
+def test_two_level_rolling_equals_single_window(spark, busy_share, seconds):
+    """Also where one device sends most readings within a minute or at one instant."""
+    rng = random.Random(seconds)
     base = ts("2024-01-01T10:00:00Z")
     rows = []
-    for i in range(600):
-        device = "hub" if rng.random() < 0.4 else f"d{rng.randrange(6)}"
-        t = base + dt.timedelta(seconds=rng.randrange(0, 900))
+    for i in range(1500):
+        busy = rng.random() < busy_share
+        t = base + dt.timedelta(seconds=rng.randrange(0, seconds if busy else 900))
         temp = rng.choice([None, NAN, 85.0] + [round(rng.uniform(15, 35), 1) for _ in range(10)])
-        rows.append((device, t, temp, 50.0))
+        rows.append(("hub" if busy else rng.choice([None, "a", "b", "é"]), t, temp, 50.0))
     rows += rows[:20]  # the same readings again under later positions
     silver = silver_rows(spark, rows)
-    got = rolling.rolling_frames(silver, 15, bucket_seconds=bucket_seconds).select(
+    frames = rolling.rolling_frames(silver, 15)
+    assert frames.filter("device_id = 'hub'").select("_range").distinct().count() > 3
+    got = frames.select(
         "device_id", "timestamp", "_input_file_name", "_position", "frame_size",
         F.col("rolling_max_temperature").alias("mx"), F.col("rolling_avg_temperature").alias("avg"),
     )
-    def key(r):
-        return (r["device_id"], r["timestamp"], r["_position"], r["frame_size"], repr(r["mx"]), r["avg"])
-    assert sorted(map(key, got.collect())) == sorted(map(key, _brute_rolling(silver, 15).collect()))
+    assert rows_of(got) == rows_of(_brute_rolling(silver, 15))
+
+
+def test_rolling_levels_share_one_shuffle(spark, tables):
+    alerts = rolling.rolling_alerts(spark.read.parquet(f"{tables}/silver_readings.parquet"))
+    alerts.collect()
+    ran = alerts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in ran
+
+
+@pytest.mark.parametrize("n", [0, 1, 5000])
+def test_ranges_follow_the_order_and_are_alike(spark, n):
+    rows = spark.range(n).select(F.when(F.col("id") % 10 > 0, "busy").alias("k"), (F.col("id") * 7919 % 5000).alias("v"))
+    numbered = rows.select("*", range_number(rows, ["k", "v"]).alias("r")).collect()
+    in_order = [r["r"] for r in sorted(numbered, key=lambda r: (r["k"] is not None, r["k"] or "", r["v"]))]
+    assert in_order == sorted(in_order)
+    if n == 5000:
+        sizes = [in_order.count(r) for r in set(in_order)]
+        assert len(sizes) == 18 and max(sizes) < 3 * n / 18
 
 
 def test_latest_and_summary_take_the_last_rows(spark):
@@ -249,22 +273,57 @@ def test_sorted_reports(spark):
     assert [r["device_id"] for r in reports.device_overview(silver).collect()] == ["a", "b"]
 
 
-def test_live_board_timeline_ends_at_the_totals(spark, tables):
-    from plantpulse.plans import batch
-
-    timeline = batch.live_board_refresh_job(spark, tables)
-    last = timeline.orderBy(F.col("_ingested_time").desc(), F.col("_input_file_name").desc()).first()
+def test_live_board_sums_up(spark, tables):
+    timeline = batch.live_board_refresh_job(spark, tables).orderBy("_ingested_time", "_input_file_name").collect()
+    for shown, own in [("raw_readings", "file_readings"), ("clean_readings", "file_clean"), ("alerts", "file_alerts")]:
+        assert [r[shown] for r in timeline] == list(accumulate(r[own] for r in timeline))
     totals = batch.reading_counters_job(spark, tables).first()
-    assert [last[c] for c in ["raw_readings", "clean_readings", "filtered_readings", "alerts"]] == [
-        totals[c] for c in ["raw_readings", "clean_readings", "filtered_readings", "alerts"]
-    ]
-    outcomes = {r["_input_file_name"]: r["outcome"] for r in timeline.collect()}
-    assert outcomes == {r["_input_file_name"]: r["outcome"] for r in batch.file_outcome_job(spark, tables).collect()}
-    steps = timeline.orderBy("_ingested_time", "_input_file_name").collect()
-    running = 0
-    for r in steps:
-        running += r["file_readings"]
-        assert r["raw_readings"] == running
+    assert [timeline[-1][c] for c in ["raw_readings", "clean_readings", "filtered_readings"]] == [
+        totals[c] for c in ["raw_readings", "clean_readings", "filtered_readings"]]
+
+
+def test_later_files_do_not_change_the_live_board(spark, tables):
+    bronze = batch.bronze(spark, tables)
+    times = sorted(r[0] for r in bronze.select("_ingested_time").distinct().collect())
+    early = F.col("_ingested_time") <= F.lit(times[len(times) // 2])
+    assert rows_of(board_timeline(bronze.filter(early))) == rows_of(board_timeline(bronze).filter(early))
+
+
+def test_live_board_shows_touched_devices(spark):
+    """Made-up readings: the second file arrives later but holds an older reading."""
+    times = [T0, "2024-01-01T10:01:00.000Z", "2024-01-01T09:00:00.000Z"]
+    bronze = bronze_rows(spark, [("a", times[0], 20.0, 50.0), ("b", times[1], 35.0, 50.0), ("a", times[2], 90.0, 50.0), (None, T0, 1.0, 1.0)])
+    bronze = bronze.withColumn("_input_file_name", F.when(F.col("_position") < 2, "f1").otherwise("f2"))
+    first, second = board_timeline(bronze).orderBy("_input_file_name").collect()
+    assert [(d["device_id"], d["max_temperature"], d["health_band"]) for d in first["devices"]] == [("a", 20.0, "OK"), ("b", 35.0, "WARM")]
+    assert [(d["device_id"], d["avg_temperature"], d["alert_status"]) for d in second["devices"]] == [("a", 55.0, "CRITICAL")]
+    assert (first["outcome"], second["outcome"], second["filtered_readings"]) == ("NORMAL", "ANOMALY", 1)
+
+
+def test_backfill_replaces_old_gold(spark):
+    bronze = bronze_rows(spark, [("new", T0, 20.0, 50.0)])
+    old = windows.window_stats(silver_rows(spark, [("old", ts("2024-01-01T10:00:00Z"), 20.0, 50.0)]))
+    assert {r["device_id"] for r in backfill_gold(spark, bronze, old).collect()} == {"new"}
+
+
+def test_dashboard_panels_repeat_and_match_their_reports(spark, tables):
+    panels = batch.dashboard_refresh_job(spark, tables)
+    assert rows_of(panels) == rows_of(batch.dashboard_refresh_job(spark, tables))
+    assert "Sort [" not in panels._jdf.queryExecution().optimizedPlan().toString()
+    counts = {r["panel"]: r["count"] for r in panels.groupBy("panel").count().collect()}
+    assert counts["file_audit"] == batch.file_audit_job(spark, tables).count()
+    assert counts["critical_windows"] == 2 * batch.critical_windows_job(spark, tables).count()
+    assert panels.filter("panel = 'ingested_last_hour'").first()["value"] > 0
+
+
+def test_preview_and_missing_layers(spark, tables, tmp_path):
+    stored = set(rows_of(batch.layer_snapshot_job(spark, tables)))
+    shown = rows_of(batch.layer_preview_job(spark, tables))
+    assert len(shown) == 10 and set(shown) <= stored
+    absent = batch.layer_snapshot_job(spark, str(tmp_path))
+    assert absent.schema == SILVER and absent.count() == 0
+    register_views(spark, {"silver": absent}, "absent_")
+    assert spark.sql("SELECT count(*) AS n FROM absent_silver").first()["n"] == 0
 
 
 def test_text_after_an_array_makes_the_body_corrupt(spark):

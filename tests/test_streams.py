@@ -2,6 +2,7 @@
 All readings are made up for the test."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -47,7 +48,8 @@ def test_watermark_script(spark, tmp_path):
     for i, readings in enumerate(steps, start=1):
         if readings:
             add_silver_file(spark, silver, i, readings)
-        q = write_layer(layers.gold_stream(spark, silver), gold, ckpt, AVAILABLE_NOW)
+        with layers.single_operator_watermark(spark):
+            q = write_layer(layers.gold_stream(spark, silver), gold, ckpt, AVAILABLE_NOW)
         q.awaitTermination()
         dropped.append(sum(op.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for op in p["stateOperators"]))
         seen.append(read_layer(spark, gold, "gold"))
@@ -62,7 +64,11 @@ def test_watermark_script(spark, tmp_path):
 def test_streamed_gold_equals_batch_gold_of_closed_windows(spark, tmp_path):
     silver, gold, ckpt = str(tmp_path / "silver"), str(tmp_path / "gold"), str(tmp_path / "ckpt")
     add_silver_file(spark, silver, 1, [(f"d{i % 3}", f"10:{i:02d}:15") for i in range(40)])
-    q = write_layer(layers.gold_stream(spark, silver), gold, ckpt, AVAILABLE_NOW)
+    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting)
+    with layers.single_operator_watermark(spark):
+        q = write_layer(layers.gold_stream(spark, silver), gold, ckpt, AVAILABLE_NOW)
+    assert spark.conf.get(setting) == before
     q.awaitTermination()
     streamed = read_layer(spark, gold, "gold")
     batch = window_stats(spark.read.parquet(silver)).filter(F.col("window_end") <= F.lit(at("10:29:15")))
@@ -83,7 +89,7 @@ def test_rolling_state_equals_batch_across_batches_and_restart(spark, tmp_path):
         # Each part is its own run on the same checkpoint: state crosses batches and restarts.
         q = live.start_rolling_alerts(spark, silver, out, ckpt, AVAILABLE_NOW, 1)
         q.awaitTermination()
-    streamed = live.rolling_rows(spark, out).drop("_ingested_time")
+    streamed = live.rolling_rows(spark, out).drop("_ingested_time", "_sequence")
     batch = rolling_alerts(spark.read.parquet(silver))
     assert rows_of(streamed) == rows_of(batch)
     current = {r["device_id"]: r for r in live.current_device_rows(spark, out).collect()}
@@ -107,3 +113,63 @@ def test_silver_stream_resumes_without_repeats(spark, tmp_path):
     assert set(rows) == {"a", "b"}
     assert rows["a"]["temperature"] == 20.0 and rows["b"]["temperature"] == 80.1
     assert norm(rows["b"]["timestamp"]) == "2024-01-01T09:01:00+00:00"
+
+
+def test_last_reading_stored_twice_is_settled_by_its_number(spark, tmp_path):
+    silver, out = str(tmp_path / "silver"), str(tmp_path / "rolling")
+    # 14 readings follow the hot one, the last two of them alike: only the very last frame has lost the hot one.
+    temps = [95.0] + [20.0] * 15
+    minutes = [*range(15), 14]
+    rows = [("d", at(f"10:{m:02d}:00"), t, 50.0, "OK", "f", at("11:00:00"), m) for m, t in zip(minutes, temps, strict=True)]
+    spark.createDataFrame(rows, SILVER).write.parquet(silver)
+    live.start_rolling_alerts(spark, silver, out, str(tmp_path / "ckpt"), AVAILABLE_NOW).awaitTermination()
+    assert live.current_device_rows(spark, out).first()["alert_status"] == "NORMAL"
+
+
+def test_counters_move_with_every_batch(spark, tmp_path):
+    bronze, out, ckpt = str(tmp_path / "bronze"), str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    batches = [[("a", 95.0, 50.0), (None, 1.0, 1.0)], [(None, 1.0, 1.0)], [("a", 20.0, 50.0), ("a", 20.0, None)]]
+    seen = []
+    for step, readings in enumerate(batches):
+        rows = [(d, f"2024-01-01T10:0{step}:00.000Z", t, h, "OK", f"f{step}", at(f"11:0{step}:00"), i) for i, (d, t, h) in enumerate(readings)]
+        spark.createDataFrame(rows, BRONZE).coalesce(1).write.mode("append").parquet(bronze)
+        live.start_counters(spark, bronze, out, ckpt, AVAILABLE_NOW, 1).awaitTermination()
+        seen.append(tuple(live.current_totals(spark, out).first()))
+    assert seen == [(2, 1, 1, 1), (3, 1, 2, 1), (5, 2, 3, 2)]
+
+
+def land(folder, step):
+    """Made-up files: readings of two devices, a damaged body and an empty file."""
+    folder.mkdir(exist_ok=True)
+    reading = lambda d, s: {"device_id": d, "timestamp": f"2024-01-01T10:{20 * step:02d}:{s:02d}.000Z", "temperature": 20.0 + s, "humidity": 50.0}
+    (folder / f"good-{step}.json").write_text(json.dumps([reading("a", 0), reading("b", 5)]))
+    (folder / f"cut-{step}.json").write_text('[{"device_id": "a"')
+    (folder / f"empty-{step}.json").write_text("")
+
+
+def run_layers(spark, layout):
+    for start in (layers.start_bronze, layers.start_silver, layers.start_gold):
+        start(spark, layout, AVAILABLE_NOW).awaitTermination()
+    return {name: rows_of(read_layer(spark, layout.table(name), name).drop("_ingested_time", "_input_file_name"))
+            for name in ("bronze", "silver", "gold")}
+
+
+def test_layers_restart_without_loss_or_repeats(spark, tmp_path):
+    layout = layers.LayerLayout(str(tmp_path / "restarted"))
+    (tmp_path / "restarted").mkdir()
+    for step in range(3):
+        land(tmp_path / "restarted" / "landing_zone", step)
+        stored = run_layers(spark, layout)
+    assert len(stored["bronze"]) == 3 * 4 and len(stored["silver"]) == 3 * 2
+    assert run_layers(spark, layout) == stored
+
+    straight = layers.LayerLayout(str(tmp_path / "straight"), landing_path=layout.landing)
+    (tmp_path / "straight").mkdir()
+    queries = layers.start_layers(spark, straight)
+    layers.drain(queries)
+    layers.stop_layers(queries)
+    for name in ("bronze", "silver"):
+        assert rows_of(read_layer(spark, straight.table(name), name).drop("_ingested_time", "_input_file_name")) == stored[name]
+    closed = window_stats(read_layer(spark, layout.table("silver"), "silver")).filter(F.col("window_end") <= F.lit(at("10:30:05")))
+    assert stored["gold"] == rows_of(closed)
+    assert rows_of(read_layer(spark, straight.table("gold"), "gold")) == stored["gold"]
