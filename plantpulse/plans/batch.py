@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.operators import cleaning, outcomes, reports, rolling, windows
+from plantpulse.operators import cleaning, incidents, ingestion, outcomes, reports, rolling, windows
 from plantpulse.plans import backfill, dashboard, live_board, watermark
-from plantpulse.schema import LANDING_FILES
+from plantpulse.schema import AUDIT_FILES, BRONZE, LANDING_FILES
+from plantpulse.session import work_dir
 from plantpulse.sources import decode_readings, read_layer, table_path
 
 # Instant that the ingestion KPI is evaluated at when no other is given to the job.
@@ -39,6 +40,12 @@ def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, table_path(tables_dir, "landing"), LANDING_FILES)
 
 
+def audited(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The landed files and the bronze table of a plant whose ingestion is to be checked."""
+    return (read_layer(spark, table_path(tables_dir, "audit_files"), AUDIT_FILES),
+            read_layer(spark, table_path(tables_dir, "audit_bronze"), BRONZE))
+
+
 # Gold windows -------------------------------------------------------------------------
 
 
@@ -57,6 +64,11 @@ def critical_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.critical_windows(gold(spark, tables_dir))
 
 
+def overheat_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlapping CRITICAL windows merged into one incident each."""
+    return incidents.overheat_incidents(gold(spark, tables_dir))
+
+
 def alerts_by_device_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CRITICAL gold windows per device."""
     return reports.alerts_by_device(gold(spark, tables_dir))
@@ -100,6 +112,27 @@ def decode_reading_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_readings(landing(spark, tables_dir), keep=["file_path"])
 
 
+# Ingestion checks -------------------------------------------------------------------
+
+
+def landing_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each landed file reached bronze whole and only once."""
+    return ingestion.landing_reconciliation(*audited(spark, tables_dir))
+
+
+def bronze_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze with every landed reading exactly once, written as a new table."""
+    repaired = ingestion.repair_bronze(*audited(spark, tables_dir))
+    path = work_dir(spark, "bronze-repaired")
+    repaired.write.parquet(path)
+    return read_layer(spark, path, repaired.schema)
+
+
+def schema_drift_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types that devices send, and which of them bronze loses."""
+    return ingestion.schema_drift_report(landing(spark, tables_dir))
+
+
 # Reports ---------------------------------------------------------------------------
 
 

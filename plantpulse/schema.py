@@ -56,6 +56,8 @@ LANDING_FILES = T.StructType(
     ]
 )
 
+AUDIT_FILES = T.StructType([f for f in LANDING_FILES.fields if f.name != "file_id"])
+
 LAYER_SCHEMAS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 
 # Table names of the layers inside a tables directory (``<dir>/<name>.parquet``).

@@ -1,6 +1,6 @@
 """Sources and sinks: landed JSON files and the layer tables."""
 
-from plantpulse.sources.landing import decode_readings, note_empty_files, read_landing_files, to_bronze
+from plantpulse.sources.landing import decode_readings, note_empty_files, read_landing_files, reading_elements, to_bronze
 from plantpulse.sources.layers import (
     read_layer,
     register_views,
@@ -14,6 +14,7 @@ __all__ = [
     "note_empty_files",
     "read_landing_files",
     "read_layer",
+    "reading_elements",
     "register_views",
     "stream_layer",
     "table_path",

@@ -3,7 +3,7 @@ import math
 
 import duckdb
 
-LAYER_TABLES = ["landing_files", "bronze_readings", "silver_readings", "gold_windows"]
+LAYER_TABLES = ["landing_files", "bronze_readings", "silver_readings", "gold_windows", "audit_files", "audit_bronze"]
 
 
 def norm(v):
