@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from plantpulse.operators.rolling import rolling_alerts
 from plantpulse.operators.windows import window_stats
+from plantpulse.plans.late_repair import repair_late_gold
 from plantpulse.schema import BRONZE, SILVER
 from plantpulse.sources import read_layer, write_layer
-from plantpulse.streaming import layers, live
+from plantpulse.streaming import layers, live, notifications, unique
 
 from helpers import norm, rows_of
 
@@ -173,3 +174,54 @@ def test_layers_restart_without_loss_or_repeats(spark, tmp_path):
     closed = window_stats(read_layer(spark, layout.table("silver"), "silver")).filter(F.col("window_end") <= F.lit(at("10:30:05")))
     assert stored["gold"] == rows_of(closed)
     assert rows_of(read_layer(spark, straight.table("gold"), "gold")) == stored["gold"]
+
+
+def run_in_parts(spark, tmp_path, start, batches):
+    """Run a stream once per batch of silver rows, each time from its checkpoint."""
+    silver, out = str(tmp_path / "silver"), str(tmp_path / "out")
+    for rows in batches:
+        spark.createDataFrame(rows, SILVER).repartition(3).write.mode("append").parquet(silver)
+        start(spark, silver, out, str(tmp_path / "ckpt"), AVAILABLE_NOW).awaitTermination()
+    start(spark, silver, out, str(tmp_path / "ckpt"), AVAILABLE_NOW).awaitTermination()
+    return spark.read.parquet(silver), spark.read.parquet(out)
+
+
+def test_a_device_is_notified_when_it_turns_critical(spark, tmp_path):
+    nan = float("nan")
+    # Between hot readings stand 14 others (still CRITICAL) and then 15 (no longer).
+    temps = {"a": [90.0] + [20.0] * 14 + [85.0] + [None] * 15 + [nan, 95.0], "b": [80.0] * 5 + [nan] + [80.1] * 3, None: [99.0, 99.0]}
+    rows = [(d, at("10:00:00") + dt.timedelta(seconds=i), t, 50.0, "OK", "f", at("11:00:00") + dt.timedelta(minutes=i // 7), i)
+            for d, values in temps.items() for i, t in enumerate(values)]
+    batches = [[r for r in rows if r[7] // 7 == k] for k in range(5)]
+    _, told = run_in_parts(spark, tmp_path, notifications.start_notifications, batches)
+    assert told.columns == [f.name for f in notifications.NOTIFICATIONS.fields]
+    assert sorted((str(r["device_id"]), r["_position"], norm(r["temperature"])) for r in told.collect()) == [
+        ("None", 0, 99.0), ("a", 0, 90.0), ("a", 31, "NaN"), ("b", 5, "NaN")]
+
+
+def test_each_reading_is_kept_once(spark, tmp_path):
+    nan, t = float("nan"), at("10:00:00")
+    readings = [("a", t, 0.0, 1.0, "OK"), ("a", t, -0.0, 1.0, "OK"), ("a", t, nan, 1.0, None), ("a", t, None, 1.0, None),
+                ("a ", t, 0.0, 1.0, "OK"), ("A", t, 0.0, 1.0, "OK"), ("a", t, 0.0, 1.0, "null")]
+    batches = [[(*r, f"f{9 - copy}", at("11:00:00") + dt.timedelta(minutes=step), i) for copy in range(3) for i, r in enumerate(readings[:4 + step])]
+               for step in range(4)]
+    silver, kept = run_in_parts(spark, tmp_path, unique.start_unique_readings, batches)
+    # The first two readings are equal; the others differ. Within a batch, file f7 comes first.
+    assert sorted((r["_ingested_time"].minute, r["_input_file_name"], r["_position"]) for r in kept.collect()) == [
+        (0, "f7", 0), (0, "f7", 2), (0, "f7", 3), (1, "f7", 4), (2, "f7", 5), (3, "f7", 6)]
+    assert kept.exceptAll(silver).isEmpty() and kept.columns == silver.columns
+
+
+def test_corrected_gold_equals_gold_of_closed_windows(spark, tmp_path):
+    readings = [("a", 0, 20.0), ("a", 6, 20.0), ("b", 0, float("nan")), ("b", 30, None), ("a", 1, 95.0), ("c", 2, 20.0), ("b", 0, float("nan"))]
+    rows = [(d, at("10:00:00") + dt.timedelta(minutes=m), t, 50.0, "OK", "f", at("11:00:00"), i) for i, (d, m, t) in enumerate(readings)]
+    silver = spark.createDataFrame(rows, SILVER)
+    closed = F.col("window_end") <= F.lit(at("10:20:00"))
+    streamed = window_stats(silver.filter("_position < 4")).filter(closed)
+    corrections, corrected = repair_late_gold(spark, silver, streamed)
+    assert rows_of(corrected) == rows_of(window_stats(silver).filter(closed))
+    # One window held the late hot reading only; b's repeated NaN changes nothing.
+    changed = {(r["device_id"], norm(r["window_start"])[11:16]): (r["action"], r["streamed_alert_status"]) for r in corrections.collect()}
+    assert changed == {("a", f"09:{m}"): ("REPLACE", "NORMAL") for m in range(57, 60)} | {
+        ("a", "10:00"): ("REPLACE", "NORMAL"), ("a", "10:01"): ("ADD", None)} | {
+        ("c", m): ("ADD", None) for m in ("09:58", "09:59", "10:00", "10:01", "10:02")}
