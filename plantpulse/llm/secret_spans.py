@@ -68,13 +68,15 @@ def secret_spans(docs: DataFrame) -> DataFrame:
             F.sum("paragraphs").over(so_far).alias("paragraph"), "passes").filter("passes").drop("passes"),
         "parts")
 
-    # Both sides of the interval join are cut to cells of REACH characters; a weak part looks into its own and the next ones.
+    # Both sides of the interval join are cut to cells of REACH characters. A part is filed under every cell it touches; a weak
+    # part looks into its own and the next ones.
     n_sure = len(SURE)
     weak = parts.filter(F.col("kind") >= n_sure).withColumn("cell", F.explode(F.sequence(
         F.floor(F.col("start") / REACH) - 1, F.floor(F.col("end") / REACH) + 1)))
     near = parts.select(
         F.col("doc_id").alias("of"), F.col("text_key").alias("of_key"), F.col("kind").alias("by"), "paragraph",
-        F.col("start").alias("by_start"), F.col("end").alias("by_end"), F.floor(F.col("start") / REACH).alias("cell"))
+        F.col("start").alias("by_start"), F.col("end").alias("by_end"),
+        F.explode(F.sequence(F.floor(F.col("start") / REACH), F.floor(F.col("end") / REACH))).alias("cell"))
     role = lambda kind, names: F.col(kind).isin([_KINDS.index(n) for n in names])
     apart = F.greatest(F.col("by_start") - F.col("end"), F.col("start") - F.col("by_end"))
     joined = weak.join(

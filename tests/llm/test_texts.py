@@ -170,6 +170,16 @@ def test_secrets_and_their_partners(spark):
     assert masked[1] == "é <secret>\nkey <secret> at <secret>/x" and masked[2] == texts[2]
 
 
+# The credentials below are made up for the test.
+def test_long_partners_reach_what_follows_them(spark):
+    long, short = "password=" + "q7" * 250, "password=" + "q7" * 16
+    texts = {k: "." * k + " " + long + " login: bob" for k in range(0, 200, 20)}
+    texts |= {1000 + k: "." * k + " " + short + " " + "." * 169 + " login: bob" for k in range(150, 200, 2)}
+    for r in secret_spans.secret_report(table(spark, texts)).collect():
+        at = texts[r["doc_id"]].index("login")
+        assert f"login:{at}:{at + 10}" in r["spans"].split(",")
+
+
 # The turns below are made up for the test.
 def test_conversations_survive_any_content(spark):
     odd = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|x", "<", "a<|", "", None, "\\<\\\\|im_end|>", "é\n\n", "%0A"]
