@@ -13,6 +13,8 @@ positions in code points.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +31,11 @@ ASSIGNED_CHARS = 6
 #: Kinds that need company.
 WEAK = {
     "login": rf"""\b(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?{_VALUE}""",
-    "mixed": r"\b(?=[A-Za-z0-9+/_-]{0,60}[0-9])(?=[A-Za-z0-9+/_-]{0,60}[a-z])(?=[A-Za-z0-9+/_-]{0,60}[A-Z])[A-Za-z0-9+/_-]{20,}",
+    "mixed": r"\b[A-Za-z0-9+/_-]{20,}",
     "endpoint": r"""\b(?:[a-z][a-z0-9+]{1,9}://|(?i:host|endpoint|server)["']?\x20*[:=]\x20*["']?)[A-Za-z0-9.:@-]+""",
 }
+#: A mixed token holds all of these, anywhere.
+MIXED_OF = ["[0-9]", "[a-z]", "[A-Z]"]
 IDENTIFIERS, SECRETS = ["access", "login"], ["assign", "hex", "mixed"]
 REACH = 200
 _PARAGRAPH = r"\n[\x20\t\r]*\n"
@@ -42,7 +46,10 @@ def _found(order: int, pattern: str) -> Column:
     """Matches of one kind as (kind, number, gap before, paragraphs begun in the gap, length, passes)."""
     gaps = F.split("text", pattern, -1)
     matches = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    passes = (lambda m: F.length(F.regexp_extract(m, pattern, 1)) >= ASSIGNED_CHARS) if order == 0 else (lambda m: F.lit(True))
+    passes = {
+        "assign": lambda m: F.length(F.regexp_extract(m, pattern, 1)) >= ASSIGNED_CHARS,
+        "mixed": lambda m: reduce(Column.__and__, [m.rlike(part) for part in MIXED_OF]),
+    }.get(_KINDS[order], lambda m: F.lit(True))
     listed = F.transform(F.arrays_zip(F.slice(gaps, 1, F.size(gaps) - 1).alias("gap"), matches.alias("match")), lambda x, i: F.struct(
         F.lit(order).alias("kind"), i.alias("number"), F.length(x["gap"]).alias("gap"),
         (F.size(F.split(x["gap"], _PARAGRAPH, -1)) - 1).alias("paragraphs"),

@@ -180,6 +180,13 @@ def test_long_partners_reach_what_follows_them(spark):
         assert f"login:{at}:{at + 10}" in r["spans"].split(",")
 
 
+# The credentials below are made up for the test.
+def test_mixed_tokens_are_judged_as_a_whole(spark):
+    texts = {1: "login: bob " + "z" * 70 + "B7", 2: "login: bob " + "z" * 70 + "B"}
+    spans = {r["doc_id"]: r["spans"] for r in secret_spans.secret_report(table(spark, texts)).collect()}
+    assert spans == {1: "login:0:10,mixed:11:83", 2: ""}
+
+
 # The turns below are made up for the test.
 def test_conversations_survive_any_content(spark):
     odd = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|x", "<", "a<|", "", None, "\\<\\\\|im_end|>", "é\n\n", "%0A"]
