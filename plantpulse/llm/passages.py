@@ -1,95 +1,154 @@
-"""Passages that repeat within or across documents, found by hashing lines.
+"""Passages that repeat within or across documents, found by hashing lines and runs of words.
 
 Lines are cut at sentence ends too, because a shared passage may stand inside a
-longer line. A unit's digest ignores case and the kind and number of blanks.
-Digests are grouped over the whole corpus; the occurrence with the smallest
-``doc_id`` and position stays, and the others are repeats. Neighbouring repeats
-form a passage, which is removed if it is long enough, so that stock phrases stay.
+longer line. A digest ignores case and the kind and number of blanks. Digests are
+grouped over the whole corpus; the occurrence with the smallest ``doc_id`` and
+position stays, and the others are repeats.
+
+A shared passage may also begin and end inside a sentence. So runs of
+``PASSAGE_WORDS`` words are compared at every word, but only where they can
+repeat: each run has a seed, the half as long run inside it with the smallest
+hash. Equal runs have equal seeds, so a run whose seed is unique is unique too.
+
+Repeats that touch or overlap form a passage, which is removed if it is long
+enough, so that stock phrases stay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantpulse.llm import words as W
-from plantpulse.llm.tables import documents
+from plantpulse.llm.tables import documents, staged
 
-#: A shorter sentence joins the next one of its line. Shorter lines are not
-#: compared; they go with a repeated passage around them.
+#: A shorter sentence joins the next one of its line.
 UNIT_WORDS = 4
 PASSAGE_WORDS = 20
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_places(data: W.TextBytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts and ends in its text, in code points, and its last byte."""
+    blank = np.append(~data.is_word_byte(), True)
+    blank_or_new = blank.copy()
+    blank_or_new[data.offsets] = True
+    ends = np.flatnonzero(blank_or_new[1:] & ~blank[:-1]) + 1
+    points = np.concatenate([[0], np.cumsum((data.data & 0xC0) != 0x80)])
+    before = np.repeat(points[data.offsets[:-1]], np.diff(offsets))
+    return points[data.word_starts()] - before, points[ends] - before, data.data[ends - 1]
+
+
+def _seeds(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words of all runs of ``size`` words inside one text, first words of
+    their seeds, and the seeds' hashes."""
+    half = max(1, size // 2)
+    hashes, _ = W.windows(words, np.array([0, len(words)]), half)
+    _, first = W.windows(words, offsets, size)
+    seed, smallest = first.copy(), hashes[first]
+    for k in range(1, size - half + 1):
+        other = hashes[first + k]
+        less = other < smallest
+        seed[less], smallest[less] = first[less] + k, other[less]
+    return first, seed, smallest
+
+
+def _rows(batch: pa.RecordBatch, offsets: np.ndarray, first: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    text = np.searchsorted(offsets, first, side="right") - 1
+    return pa.record_batch({
+        "doc_id": batch.column("doc_id").take(pa.array(text)),
+        "text_key": batch.column("text_key").take(pa.array(text)),
+        "at": pa.array(first - offsets[text], pa.int64()),
+        **{name: pa.array(values.astype(np.int64)) for name, values in columns.items()},
+    })
+
+
+def _units(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Lines and sentences, and the seeds as rows without words."""
     for batch in (part for whole in batches for part in W.chunks(whole)):
         data = W.TextBytes(batch.column("text"))
-        starts = data.word_starts()
         words, offsets = data.words(fold_case=True)
-        blank = np.append(~data.is_word_byte(), True)
-        blank_or_new = blank.copy()
-        blank_or_new[data.offsets] = True
-        ends = np.flatnonzero(blank_or_new[1:] & ~blank[:-1]) + 1
-        newlines = np.cumsum(data.data == ord("\n"))[starts]
+        start, end, last_byte = _word_places(data, offsets)
+        newlines = np.cumsum(data.data == ord("\n"))[data.word_starts()]
         begins = np.ones(len(words), dtype=bool)
         begins[1:] = newlines[1:] != newlines[:-1]
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         sentences = begins.copy()
-        sentences[1:] |= _ENDS_SENTENCE[data.data[ends[:-1] - 1]]
+        sentences[1:] |= _ENDS_SENTENCE[last_byte[:-1]]
         sentences = np.flatnonzero(sentences)
         begins[sentences[1:][np.diff(sentences) >= UNIT_WORDS]] = True
         first = np.flatnonzero(begins)
         last = np.append(first[1:], len(words))[:len(first)] - 1
-        text = np.searchsorted(offsets, first, side="right") - 1
-        digests = [W.run_hashes(x, first) for x in (words, W.mix(words))]
-        whole = np.zeros(batch.num_rows, dtype=np.uint64)
-        np.add.at(whole, text, W.mix(digests[0] + first.astype(np.uint64) - offsets[text].astype(np.uint64)))
-        points = np.concatenate([[0], np.cumsum((data.data & 0xC0) != 0x80)])
-        before = points[data.offsets[text]]
-        used = last - first + 1 >= UNIT_WORDS
-        order = np.cumsum(used)
-        yield pa.record_batch({
-            "doc_id": batch.column("doc_id").take(pa.array(text[used])),
-            "text_key": pa.array(whole[text[used]].view(np.int64)),
-            "unit": pa.array(order[used], pa.int64()),
-            "start": pa.array((points[starts[first]] - before)[used], pa.int64()),
-            "end": pa.array((points[ends[last]] - before)[used], pa.int64()),
-            "n_words": pa.array((last - first + 1)[used], pa.int64()),
-            "digest": pa.array(digests[0][used].view(np.int64)),
-            "digest2": pa.array(digests[1][used].view(np.int64)),
-        })
+        yield _rows(batch, offsets, first, start=start[first], end=end[last], n_words=last - first + 1,
+                    digest=W.run_hashes(words, first), digest2=W.run_hashes(W.mix(words), first))
+        _, seed, hashes = _seeds(words, offsets, size)
+        seed, one = np.unique(seed, return_index=True)
+        none = np.zeros(len(seed))
+        yield _rows(batch, offsets, seed, start=none, end=none, n_words=none, digest=hashes[one], digest2=none)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of ``size`` words whose seeds are among the text's ``seeds``."""
+    for batch in (part for whole in batches for part in W.chunks(whole)):
+        data = W.TextBytes(batch.column("text"))
+        words, offsets = data.words(fold_case=True)
+        start, end, _ = _word_places(data, offsets)
+        first, seed, _ = _seeds(words, offsets, size)
+        seeds = batch.column("seeds")
+        wanted = np.isin(seed, np.repeat(offsets[:-1], pc.list_value_length(seeds).to_numpy()) + seeds.flatten().to_numpy())
+        first = first[wanted]
+        yield _rows(batch, offsets, first, start=start[first], end=end[first + size - 1], n_words=np.full(len(first), size),
+                    digest=W.windows(words, offsets, size)[0][wanted], digest2=W.windows(W.mix(words), offsets, size)[0][wanted])
+
+
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows whose digest stands in several places, with the first place as ``kept``."""
+    place = F.struct("doc_id", "text_key", "at", "start")
+    firsts = rows.groupBy("digest", "digest2").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter(
+        "kept <> other").select("digest", "digest2", "kept")
+    return rows.join(firsts, ["digest", "digest2"]).withColumn("repeats", ~place.eqNullSafe(F.col("kept")))
 
 
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """One row per passage to remove: ``doc_id``, ``start`` and ``end`` (code
     points of the original text, end exclusive), ``n_words``, and ``kept_doc_id``
-    and ``kept_start`` where its first unit stays.
+    and ``kept_start`` where its first part stays.
 
     Only ``doc_id`` and ``text`` are read. Null and empty texts have no passages.
     Repeated rows (same id and text) are one document and don't repeat each other."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    units = docs.select("doc_id", "text").mapInArrow(
-        _units, f"doc_id {kind}, text_key long, unit long, start long, end long, n_words long, digest long, digest2 long")
-    place = F.struct("doc_id", "text_key", "start")
-    firsts = units.groupBy("digest", "digest2").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter(
-        "kept <> other").select("digest", "digest2", "kept")
-    repeats = units.join(firsts, ["digest", "digest2"]).filter(~place.eqNullSafe(F.col("kept"))).groupBy(
-        "doc_id", "text_key", "start").agg(
-        *[F.first(c).alias(c) for c in ("unit", "end", "n_words", "kept")])
-    in_text = Window.partitionBy("doc_id", "text_key").orderBy("start")
-    runs = repeats.withColumn("run", F.col("unit") - F.row_number().over(in_text))
-    return runs.groupBy("doc_id", "text_key", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
-        F.min_by("kept", "start").alias("kept"),
+    columns = f"doc_id {kind}, text_key long, at long, start long, end long, n_words long, digest long, digest2 long"
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    units = staged(texts.mapInArrow(partial(_units, size=passage_words), columns), "units")
+    shared = staged(_shared(units), "shared")
+    seeds = shared.filter("n_words = 0").groupBy(F.col("doc_id").alias("of"), F.col("text_key").alias("of_key")).agg(
+        F.collect_set("at").alias("seeds"))
+    seeded = texts.join(seeds, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key"))).select(
+        "doc_id", "text", "text_key", "seeds")
+    runs = _shared(staged(seeded.mapInArrow(partial(_runs, size=passage_words), columns), "runs"))
+    # A run that overlaps its own first occurrence would take words from it.
+    overlaps = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key")) & (
+        F.col("at") < F.col("kept.at") + passage_words)
+    repeats = shared.filter("n_words > 0 AND repeats").unionByName(runs.filter(F.col("repeats") & ~overlaps)).withColumn(
+        "until", F.col("at") + F.col("n_words"))
+
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("at")
+    reached = F.max("until").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    joined = repeats.withColumn("apart", F.coalesce((F.col("at") > reached).cast("int"), F.lit(0))).withColumn(
+        "passage", F.sum("apart").over(in_text))
+    return joined.groupBy("doc_id", "text_key", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("until") - F.min("at")).alias("n_words"),
+        F.min(F.struct("at", "kept")).alias("first"),
     ).filter(F.col("n_words") >= passage_words).select(
         "doc_id", "start", "end", "n_words",
-        F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
+        F.col("first.kept.doc_id").alias("kept_doc_id"), F.col("first.kept.start").alias("kept_start"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -127,6 +127,15 @@ def test_passages_keep_the_first_occurrence(spark):
     assert cut == {3: texts[3], 5: own[1] + " ", 8: f"\nAs above.\n{own[2]}"}
 
 
+def test_passages_may_begin_and_end_inside_sentences(spark):
+    shared = " ".join(words(50, 24))
+    texts = {k: " ".join(words(60 + k, 9)) + f" {shared} " + " ".join(words(70 + k, 9)) + "." for k in range(2)}
+    texts[2] = "x " * 60
+    found = {(r["doc_id"], r["start"], r["end"], r["n_words"]) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    at = texts[1].index(shared)
+    assert found == {(1, at, at + len(shared), 24), (2, 40, 119, 40)}
+
+
 def test_ids_equal_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     coder = pieces.PieceCoder(pieces.read_pieces(MODEL))
