@@ -136,6 +136,14 @@ def test_passages_may_begin_and_end_inside_sentences(spark):
     assert found == {(1, at, at + len(shared), 24), (2, 40, 119, 40)}
 
 
+def test_short_lines_form_passages(spark):
+    w = words(80, 60)
+    menu = "\n".join(" ".join(w[k:k + 3]) for k in range(0, 60, 3))
+    texts = {k: f"own{k}\n{menu}\nlast{k}" for k in range(2)}
+    found = [(r["doc_id"], r["start"], r["end"]) for r in passages.repeated_passages(table(spark, texts)).collect()]
+    assert found == [(1, 5, 5 + len(menu))]
+
+
 def test_ids_equal_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     coder = pieces.PieceCoder(pieces.read_pieces(MODEL))
