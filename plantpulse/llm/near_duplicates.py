@@ -5,13 +5,14 @@
    exponential intervals, faster if it weighs more, to random places of the
    signature, and the earliest point keeps a place. Shingles whose next point
    comes after the last place was filled stop. Two signatures agree in a share
-   of places that estimates the probability Jaccard similarity.
+   of places that estimates the probability Jaccard similarity. A text with
+   repeated shingles gets a second signature in which all weigh the same, since
+   links are judged by distinct shingles.
 2. Texts with equal shingle sets are copies and go on as one text.
-3. Bands of the signature form buckets. Each text is compared with the first
+3. Bands of the signatures form buckets. Each text is compared with the first
    text of its bucket, and linked when they share 0.8 of their distinct
    shingles. Texts of a bucket that are still in different classes are then
-   compared with each other, if their sizes, signature bits and parities allow
-   0.8. So a class of any size needs few comparisons, and no link is skipped.
+   compared with each other, if their sizes and parities allow 0.8. So a class of any size needs few comparisons, and no link is skipped.
    Parities count a set's shingles in ``PARITIES`` slots, modulo 2. Two sets
    differ in at least as many shingles as parities, which rules out most pairs
    for certain.
@@ -36,9 +37,6 @@ BANDS, BAND_ROWS = 25, 5
 PLACES = BANDS * BAND_ROWS
 #: A family of near copies gets about so many hubs, so that few of its texts miss all of them.
 HUBS = 4
-#: Signature bits that two texts of similarity 0.8 differ in: 25 of 250 on
-#: average; more than this many happen about once in 100,000 such pairs.
-MOST_BITS = 52
 PARITIES = 1024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -93,27 +91,37 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.array([r.tobytes() for r in rows], pa.binary())
 
 
+def _band_keys(winners: np.ndarray) -> np.ndarray:
+    """One bucket per text and band."""
+    rows = winners.reshape(len(winners), BANDS, BAND_ROWS)
+    keys = np.zeros((len(winners), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    for k in range(BAND_ROWS):
+        keys = W.mix(keys * _STEP + rows[:, :, k])
+    return keys
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in W.chunks(whole)):
         n = batch.num_rows
         hashes, text, counts = shingle_counts(batch.column("text"))
-        winners = prob_minhash(hashes, 1 + np.log(counts), text, n, PLACES)
-        rows = winners.reshape(n, BANDS, BAND_ROWS)
-        keys = np.zeros((n, BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
-        for k in range(BAND_ROWS):
-            keys = W.mix(keys * _STEP + rows[:, :, k])
-        bits = np.zeros((n, 256), dtype=np.uint8)
-        bits[:, :PLACES], bits[:, 128:128 + PLACES] = winners & np.uint64(1), (winners >> np.uint64(1)) & np.uint64(1)
+        weighted = prob_minhash(hashes, 1 + np.log(counts), text, n, PLACES)
+        # Without repeated shingles both signatures are the same.
+        repeating = np.unique(text[counts > 1])
+        of = np.isin(text, repeating)
+        even = weighted.copy()
+        even[repeating] = prob_minhash(
+            hashes[of], np.ones(of.sum()), np.searchsorted(repeating, text[of]), len(repeating), PLACES)
+        keys = np.hstack([_band_keys(weighted), _band_keys(even)])
         size = np.bincount(text, minlength=n)
         slots = text * PARITIES + (hashes % np.uint64(PARITIES)).astype(np.int64)
         parities = (np.bincount(slots, minlength=n * PARITIES) & 1).astype(np.uint8).reshape(n, PARITIES)
-        sketch = np.packbits(np.hstack([bits, parities]), axis=1).view(np.int64)
+        sketch = np.packbits(parities, axis=1).view(np.int64)
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"),
             "digest": _binary(_set_digests(hashes, text, n)),
             "size": pa.array(size, pa.int64()),
             "buckets": pa.ListArray.from_arrays(
-                pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64))),
+                pa.array(np.arange(n + 1) * keys.shape[1], pa.int32()), pa.array(keys.ravel().view(np.int64))),
             "sketch": pa.ListArray.from_arrays(
                 pa.array(np.arange(n + 1) * sketch.shape[1], pa.int32()), pa.array(sketch.ravel())),
         })
@@ -160,7 +168,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch")),
         "texts",
     )
-    placed = texts.select("digest", F.explode("buckets").alias("bucket"))
+    placed = texts.select("digest", F.explode(F.array_distinct("buckets")).alias("bucket"))
     order = F.xxhash64("digest", F.pmod("bucket", F.lit(HUBS)))
     shared = placed.groupBy("bucket").agg(F.min_by("digest", order).alias("hub"), F.count("*").alias("n")).filter("n > 1")
     members = staged(placed.join(shared, "bucket"), "members")
@@ -174,17 +182,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     roots = connected_components(links)
 
     facts = involved.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "digest", "size", *[F.col("sketch")[k].alias(f"s{k}") for k in range(4 + PARITIES // 64)],
+        "digest", "size", *[F.col("sketch")[k].alias(f"s{k}") for k in range(PARITIES // 64)],
         F.coalesce("root", "digest").alias("root"))
     split = members.filter("n > 2").select("bucket", "digest").join(facts, "digest")
     open_buckets = split.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).filter("r0 <> r1")
     split = staged(split.join(open_buckets.select("bucket"), "bucket", "left_semi"), "open")
     x, y = split.alias("x"), split.alias("y")
-    differing = lambda longs: sum((F.bit_count(F.col(f"x.s{k}").bitwiseXOR(F.col(f"y.s{k}"))) for k in longs), F.lit(0))
+    differing = sum((F.bit_count(F.col(f"x.s{k}").bitwiseXOR(F.col(f"y.s{k}"))) for k in range(PARITIES // 64)), F.lit(0))
     most = (F.col("x.size") + F.col("y.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.digest") < F.col("y.digest"))
-                  & (F.col("x.root") != F.col("y.root")) & (differing(range(4)) <= MOST_BITS)
-                  & (differing(range(4, 4 + PARITIES // 64)) <= most)
+                  & (F.col("x.root") != F.col("y.root")) & (differing <= most)
                   & (F.col("x.size") >= similarity * F.col("y.size"))
                   & (F.col("y.size") >= similarity * F.col("x.size"))
                   ).select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")).distinct()

@@ -51,6 +51,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["class_id"]) for r in found)
 
 
+def test_repeated_lines_do_not_hide_near_duplicates(spark):
+    texts = {}
+    for k in range(24):
+        w = words(100 + k, 354)
+        texts[k] = " ".join(w[:304])
+        texts[100 + k] = " ".join(w[:304] + w[304:] * 30)
+    found = near_duplicates.near_duplicate_classes(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i % 100 for i in texts}
+
+
 def test_signatures_estimate_probability_jaccard():
     r = np.random.default_rng(3)
     a, b = r.integers(1, 9, 300).astype(float), r.integers(1, 9, 300).astype(float)
