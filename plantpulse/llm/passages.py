@@ -1,27 +1,26 @@
-"""Passages that repeat within or across documents, found by hashing lines and runs of words.
+"""Passages that repeat within or across documents, found by hashing lines and sentences.
 
 Lines are cut at sentence ends too, because a shared passage may stand inside a
-longer line. A digest ignores case and the kind and number of blanks. Digests are
-grouped over the whole corpus; the occurrence with the smallest ``doc_id`` and
-position stays, and the others are repeats.
-
-A shared passage may also begin and end inside a sentence. So runs of
-``PASSAGE_WORDS`` words are compared at every word, but only where they can
-repeat: each run has a seed, the half as long run inside it with the smallest
-hash. Equal runs have equal seeds, so a run whose seed is unique is unique too.
-
-Repeats that touch or overlap form a passage, which is removed if it is long
-enough, so that stock phrases stay.
+longer line. A stretch as long as a passage is also cut after certain words, chosen by
+their hashes alone, so that equal words are cut alike wherever they stand. A digest
+ignores case and the kind and number of blanks. Digests are grouped over the whole
+corpus; the occurrence with the smallest ``doc_id`` and position stays, and the others
+are repeats.
+
+Repeated units that follow one another, here and where they are kept, form a stretch. It
+is compared with the kept text word by word beyond both ends, as a shared passage may
+begin and end inside a sentence. Stretches that touch or overlap form a passage, which is
+removed if it is long enough, so that stock phrases stay.
+
+Texts that are wholly equal aren't searched: all but one are a single passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +30,10 @@ from plantpulse.llm.tables import documents, staged
 #: A shorter sentence joins the next one of its line.
 UNIT_WORDS = 4
 PASSAGE_WORDS = 20
+#: One of so many words in a row ends a unit of a long stretch.
+CUT_WORDS = 5
+#: So many words beyond a stretch are compared.
+REACH = 64
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
@@ -46,32 +49,17 @@ def _word_places(data: W.TextBytes, offsets: np.ndarray) -> tuple[np.ndarray, np
     return points[data.word_starts()] - before, points[ends] - before, data.data[ends - 1]
 
 
-def _seeds(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words of all runs of ``size`` words inside one text, first words of
-    their seeds, and the seeds' hashes."""
-    half = max(1, size // 2)
-    hashes, _ = W.windows(words, np.array([0, len(words)]), half)
-    _, first = W.windows(words, offsets, size)
-    seed, smallest = first.copy(), hashes[first]
-    for k in range(1, size - half + 1):
-        other = hashes[first + k]
-        less = other < smallest
-        seed[less], smallest[less] = first[less] + k, other[less]
-    return first, seed, smallest
-
-
-def _rows(batch: pa.RecordBatch, offsets: np.ndarray, first: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    text = np.searchsorted(offsets, first, side="right") - 1
-    return pa.record_batch({
-        "doc_id": batch.column("doc_id").take(pa.array(text)),
-        "text_key": batch.column("text_key").take(pa.array(text)),
-        "at": pa.array(first - offsets[text], pa.int64()),
-        **{name: pa.array(values.astype(np.int64)) for name, values in columns.items()},
-    })
-
-
-def _units(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Lines and sentences, and the seeds as rows without words."""
+def _least_words(words: np.ndarray) -> np.ndarray:
+    """Which words have the smallest hash of some ``CUT_WORDS`` words in a row."""
+    least = np.zeros(len(words), dtype=bool)
+    if len(words) >= CUT_WORDS:
+        runs = np.lib.stride_tricks.sliding_window_view(words, CUT_WORDS)
+        least[np.argmin(runs, axis=1) + np.arange(len(runs))] = True
+    return least
+
+
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines, sentences and parts of long ones, with their places in words and code points."""
     for batch in (part for whole in batches for part in W.chunks(whole)):
         data = W.TextBytes(batch.column("text"))
         words, offsets = data.words(fold_case=True)
@@ -83,72 +71,142 @@ def _units(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         sentences = begins.copy()
         sentences[1:] |= _ENDS_SENTENCE[last_byte[:-1]]
         sentences = np.flatnonzero(sentences)
-        begins[sentences[1:][np.diff(sentences) >= UNIT_WORDS]] = True
-        first = np.flatnonzero(begins)
+        lengths = np.diff(np.append(sentences, len(words)))
+        begins[sentences[1:][lengths[:-1] >= UNIT_WORDS]] = True
+        cuts = np.zeros(len(words) + 1, dtype=bool)
+        cuts[1:] = np.repeat(lengths >= PASSAGE_WORDS, lengths) & _least_words(words)
+        cuts[:-1] &= ~begins
+        cuts[-1:] = False
+        first = np.flatnonzero(begins | cuts[:-1])
         last = np.append(first[1:], len(words))[:len(first)] - 1
-        yield _rows(batch, offsets, first, start=start[first], end=end[last], n_words=last - first + 1,
-                    digest=W.run_hashes(words, first), digest2=W.run_hashes(W.mix(words), first))
-        _, seed, hashes = _seeds(words, offsets, size)
-        seed, one = np.unique(seed, return_index=True)
-        none = np.zeros(len(seed))
-        yield _rows(batch, offsets, seed, start=none, end=none, n_words=none, digest=hashes[one], digest2=none)
-
-
-def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Runs of ``size`` words whose seeds are among the text's ``seeds``."""
+        text = np.searchsorted(offsets, first, side="right") - 1
+        columns = {"at": first - offsets[text], "until": last + 1 - offsets[text], "start": start[first], "end": end[last],
+                   "digest": W.run_hashes(words, first), "digest2": W.run_hashes(W.mix(words), first)}
+        yield pa.record_batch({
+            "doc_id": batch.column("doc_id").take(pa.array(text)),
+            "text_key": batch.column("text_key").take(pa.array(text)),
+            **{name: pa.array(values.astype(np.int64)) for name, values in columns.items()},
+            "whole": pa.array(~cuts[first] & ~cuts[last + 1]),
+        })
+
+
+def _beyond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each of a text's ``edges``, the hashes of up to ``REACH`` words that lead away
+    from it, and where each of them begins (before the edge) or ends (after it)."""
     for batch in (part for whole in batches for part in W.chunks(whole)):
         data = W.TextBytes(batch.column("text"))
         words, offsets = data.words(fold_case=True)
         start, end, _ = _word_places(data, offsets)
-        first, seed, _ = _seeds(words, offsets, size)
-        seeds = batch.column("seeds")
-        wanted = np.isin(seed, np.repeat(offsets[:-1], pc.list_value_length(seeds).to_numpy()) + seeds.flatten().to_numpy())
-        first = first[wanted]
-        yield _rows(batch, offsets, first, start=start[first], end=end[first + size - 1], n_words=np.full(len(first), size),
-                    digest=W.windows(words, offsets, size)[0][wanted], digest2=W.windows(W.mix(words), offsets, size)[0][wanted])
-
-
-def _shared(rows: DataFrame) -> DataFrame:
-    """The rows whose digest stands in several places, with the first place as ``kept``."""
-    place = F.struct("doc_id", "text_key", "at", "start")
-    firsts = rows.groupBy("digest", "digest2").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter(
-        "kept <> other").select("digest", "digest2", "kept")
-    return rows.join(firsts, ["digest", "digest2"]).withColumn("repeats", ~place.eqNullSafe(F.col("kept")))
+        texts, backs, ats, found, places = [], [], [], [], []
+        for text, edges in enumerate(batch.column("edges").to_pylist()):
+            for edge in edges:
+                at = offsets[text] + edge["at"]
+                near = np.arange(at - 1, max(at - REACH, offsets[text]) - 1, -1) if edge["back"] else np.arange(at, min(at + REACH, offsets[text + 1]))
+                texts.append(text)
+                backs.append(edge["back"])
+                ats.append(edge["at"])
+                found.append(words[near].view(np.int64))
+                places.append((start if edge["back"] else end)[near])
+        yield pa.record_batch({
+            "doc_id": batch.column("doc_id").take(pa.array(texts, pa.int64())), "text_key": batch.column("text_key").take(pa.array(texts, pa.int64())),
+            "back": pa.array(backs, pa.bool_()), "at": pa.array(ats, pa.int64()),
+            "words": pa.array(found, pa.list_(pa.int64())), "places": pa.array(places, pa.list_(pa.int64())),
+        })
+
+
+def _on(left: DataFrame, right: DataFrame, *names: str):
+    """Equal columns ``names``, where nulls are equal too."""
+    condition = F.lit(True)
+    for name in names:
+        condition &= left[name].eqNullSafe(right[name])
+    return condition
+
+
+def _extended(texts: DataFrame, stretches: DataFrame, kind: str) -> DataFrame:
+    """Stretches with the words added that also stand beside the kept text."""
+    edge = lambda back, at, kept_at: F.struct(F.lit(back).alias("back"), at.alias("at"), kept_at.alias("kept_at"))
+    kept_until = F.col("kept.at") + F.col("until") - F.col("at")
+    edges = staged(stretches.select("doc_id", "text_key", "stretch", "kept", "room", F.explode(F.array(
+        F.when(F.col("open_before"), edge(True, F.col("at"), F.col("kept.at"))),
+        F.when(F.col("open_after"), edge(False, F.col("until"), kept_until)))).alias("edge")).filter("edge IS NOT NULL").select(
+        "doc_id", "text_key", "stretch", "room", F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"), "edge.*"), "edges")
+    kept_side = edges.select(F.col("kept_id").alias("doc_id"), F.col("kept_key").alias("text_key"), "back", F.col("kept_at").alias("at"))
+    wanted = edges.select("doc_id", "text_key", "back", "at").union(kept_side).distinct().groupBy(
+        F.col("doc_id").alias("of"), F.col("text_key").alias("of_key")).agg(F.collect_list(F.struct("back", "at")).alias("edges"))
+    rows = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key")))
+    beyond = staged(rows.select("doc_id", "text_key", "text", "edges").mapInArrow(
+        _beyond, f"doc_id {kind}, text_key long, back boolean, at long, words array<long>, places array<long>"), "beyond")
+    kept = beyond.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"), "back", F.col("at").alias("kept_at"), F.col("words").alias("kept_words"))
+    both = edges.join(beyond, _on(edges, beyond, "doc_id", "text_key", "back", "at")).select(edges["*"], "words", "places")
+    both = both.join(kept, _on(both, kept, "kept_id", "kept_key", "back", "kept_at")).select(both["*"], "kept_words")
+    alike = F.zip_with("words", "kept_words", lambda a, b: a.eqNullSafe(b))
+    more = both.withColumn("differs", F.array_position(alike, False)).select(
+        "doc_id", "text_key", "stretch", "back", "places",
+        F.least("room", F.when(F.col("differs") > 0, F.col("differs") - 1).otherwise(F.size("words"))).cast("int").alias("more"))
+    side = lambda back, name, value: F.max(F.when(F.col("back") == back, value)).alias(name)
+    place = F.get("places", F.col("more") - 1)
+    added = more.groupBy("doc_id", "text_key", "stretch").agg(
+        side(True, "before", F.col("more")), side(True, "new_start", place), side(False, "after", F.col("more")), side(False, "new_end", place))
+    return stretches.join(added, _on(stretches, added, "doc_id", "text_key", "stretch"), "left").select(
+        stretches["doc_id"], stretches["text_key"], (F.col("at") - F.coalesce("before", F.lit(0))).alias("at"),
+        (F.col("until") + F.coalesce("after", F.lit(0))).alias("until"), F.coalesce("new_start", "start").alias("start"),
+        F.coalesce("new_end", "end").alias("end"), "kept")
 
 
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """One row per passage to remove: ``doc_id``, ``start`` and ``end`` (code
     points of the original text, end exclusive), ``n_words``, and ``kept_doc_id``
-    and ``kept_start`` where its first part stays.
+    and ``kept_start`` where its longest stretch stays.
+
+    A shared passage is found if it holds a whole line or sentence, or ``PASSAGE_WORDS``
+    words of one. Of wholly equal texts, the one with the smallest id is searched; the
+    others refer to it, even for what is removed there.
 
     Only ``doc_id`` and ``text`` are read. Null and empty texts have no passages.
     Repeated rows (same id and text) are one document and don't repeat each other."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, text_key long, at long, start long, end long, n_words long, digest long, digest2 long"
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    units = staged(texts.mapInArrow(partial(_units, size=passage_words), columns), "units")
-    shared = staged(_shared(units), "shared")
-    seeds = shared.filter("n_words = 0").groupBy(F.col("doc_id").alias("of"), F.col("text_key").alias("of_key")).agg(
-        F.collect_set("at").alias("seeds"))
-    seeded = texts.join(seeds, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key"))).select(
-        "doc_id", "text", "text_key", "seeds")
-    runs = _shared(staged(seeded.mapInArrow(partial(_runs, size=passage_words), columns), "runs"))
-    # A run that overlaps its own first occurrence would take words from it.
-    overlaps = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key")) & (
-        F.col("at") < F.col("kept.at") + passage_words)
-    repeats = shared.filter("n_words > 0 AND repeats").unionByName(runs.filter(F.col("repeats") & ~overlaps)).withColumn(
-        "until", F.col("at") + F.col("n_words"))
+    same = texts.groupBy("text_key", F.hash("text").alias("check")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first <> last")
+    copies = texts.select("doc_id", "text_key", F.hash("text").alias("check")).join(same, ["text_key", "check"]).filter(
+        ~F.col("doc_id").eqNullSafe(F.col("first"))).select("doc_id", "text_key", "first").distinct()
+    copies = staged(copies, "copies")
+    units = staged(texts.mapInArrow(
+        _units, f"doc_id {kind}, text_key long, at long, until long, start long, end long, digest long, digest2 long, whole boolean"), "units")
+    searched = units.join(copies, _on(units, copies, "doc_id", "text_key"), "left_anti")
+
+    place = F.struct("doc_id", "text_key", "at", "start")
+    firsts = searched.groupBy("digest", "digest2").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter("kept <> other")
+    repeats = searched.join(firsts.drop("other"), ["digest", "digest2"]).filter(~place.eqNullSafe(F.col("kept")))
+    inside = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key"))
+    # Where a text repeats a few words over and over, as many of them stay as a passage has.
+    repeats = repeats.filter(~inside | F.col("whole") | (F.col("at") >= F.col("kept.at") + passage_words))
 
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("at")
+    before = lambda c: F.lag(c).over(in_text)
+    touches = F.coalesce(before("until") == F.col("at"), F.lit(False))
+    follows = touches & before("kept.doc_id").eqNullSafe(F.col("kept.doc_id")) & (before("kept.text_key") == F.col("kept.text_key")) & (
+        before("kept.at") - before("at") == F.col("kept.at") - F.col("at"))
+    marked = repeats.select("*", (~touches & ~inside).alias("open_before"),
+                            (~F.coalesce(F.lead("at").over(in_text) == F.col("until"), F.lit(False))).alias("open_after"),
+                            (~follows).cast("int").alias("new")).withColumn("stretch", F.sum("new").over(in_text))
+    stretches = staged(marked.groupBy("doc_id", "text_key", "stretch").agg(
+        F.min("at").alias("at"), F.max("until").alias("until"), F.min("start").alias("start"), F.max("end").alias("end"),
+        F.min_by("kept", "at").alias("kept"), F.bool_or("open_before").alias("open_before"), F.bool_or("open_after").alias("open_after")).withColumn(
+        "room", F.when(inside, F.greatest(F.lit(0), F.col("at") - F.col("kept.at") - F.col("until") + F.col("at"))).otherwise(REACH)), "stretches")
+
     reached = F.max("until").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    joined = repeats.withColumn("apart", F.coalesce((F.col("at") > reached).cast("int"), F.lit(0))).withColumn(
+    joined = _extended(texts, stretches, kind).withColumn("apart", F.coalesce((F.col("at") > reached).cast("int"), F.lit(0))).withColumn(
         "passage", F.sum("apart").over(in_text))
-    return joined.groupBy("doc_id", "text_key", "passage").agg(
+    found = joined.groupBy("doc_id", "text_key", "passage").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), (F.max("until") - F.min("at")).alias("n_words"),
-        F.min(F.struct("at", "kept")).alias("first"),
-    ).filter(F.col("n_words") >= passage_words).select(
-        "doc_id", "start", "end", "n_words",
-        F.col("first.kept.doc_id").alias("kept_doc_id"), F.col("first.kept.start").alias("kept_start"))
+        F.max(F.struct((F.col("until") - F.col("at")).alias("size"), (-F.col("at")).alias("early"), "kept")).alias("most"),
+    ).select("doc_id", "start", "end", "n_words", F.col("most.kept.doc_id").alias("kept_doc_id"), F.col("most.kept.start").alias("kept_start"))
+
+    whole = units.join(copies.select(F.col("first").alias("doc_id"), "text_key").distinct(), ["doc_id", "text_key"], "left_semi").groupBy(
+        "doc_id", "text_key").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("until").alias("n_words"))
+    removed = copies.join(whole.withColumnRenamed("doc_id", "first"), ["first", "text_key"]).select(
+        "doc_id", "start", "end", "n_words", F.col("first").alias("kept_doc_id"), F.col("start").alias("kept_start"))
+    return found.unionByName(removed).filter(F.col("n_words") >= passage_words)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ turns out to be frequent, longer phrases around it may have been missed. Then an
 pass counts all that it can be part of, at every length at once. After that nothing
 frequent is left uncounted. The sample decides how much is counted, never the result.
 
+Most border phrases are rare, so the first pass sends only their hashes to be counted. The
+frequent ones among them are counted again with their words by the second pass.
+
 Proposed phrases are kept as bits of one table of fixed size, which every task gets. Two
 phrases may share a bit; then more is counted than needed.
 
@@ -32,7 +35,7 @@ from plantpulse.llm.tables import documents, staged
 LONGEST = 4
 MIN_COUNT = 30
 TOP = 2000
-SAMPLE = 0.2
+SAMPLE = 0.1
 #: A longer phrase hides the phrases inside it if it makes up this share of their occurrences, in percent.
 HIDING_PERCENT = 80
 _TABLE_BITS = 27
@@ -101,40 +104,58 @@ def _holds(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 
 def _sampled(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of the phrases that can be part of longer ones, with their counts."""
+    """Hashes of all phrases with their counts."""
     for batch in (part for whole in batches for part in W.chunks(whole)):
         phrases = _Phrases(batch)
-        found, counts = np.unique(np.concatenate([phrases.of_length(size)[0] for size in range(1, longest)]), return_counts=True)
+        found, counts = np.unique(np.concatenate([phrases.of_length(size)[0] for size in range(1, longest + 1)]), return_counts=True)
         yield pa.record_batch({"hash": pa.array(found.view(np.int64)), "count": pa.array(counts.astype(np.int64))})
 
 
 def _counted(batches: Iterator[pa.RecordBatch], longest: int, proposed: np.ndarray, missed: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Counts of all words and of the phrases whose longest parts are ``proposed``.
-    With ``missed``, instead the counts of all others that can be frequent if these are."""
+    """Counts of the phrases whose longest parts are ``proposed``. They have ``phrase`` if
+    they are proposed themselves, else ``border``, their hash. A row without either
+    holds the number of words.
+
+    With ``missed``, instead the counts of the border phrases among these, and of all
+    others that can be frequent if these are."""
     for batch in (part for whole in batches for part in W.chunks(whole)):
         phrases = _Phrases(batch)
+        if missed is None:
+            yield _rows(phrases, counts=np.bincount(phrases.languages.indices.to_numpy()[phrases.text], minlength=len(phrases.languages.dictionary)))
         both = lambda parts, first: parts[first] & parts[first + 1]
         known = extended = None
         for size in range(1, longest + 1):
             hashes, first = phrases.of_length(size)
             slots = _slot(hashes)
             counted = both(known, first) if size > 1 else np.ones(len(first), dtype=bool)
-            if missed is not None:
-                counted = both(extended, first) & ~counted if size > 1 else ~counted
-                extended = np.zeros(len(phrases.words) + 1, dtype=bool)
-                extended[first] = counted | _holds(proposed, slots) | _holds(missed, slots)
             known = np.zeros(len(phrases.words) + 1, dtype=bool)
             known[first] = _holds(proposed, slots)
-            _, one, counts = np.unique(hashes[counted], return_index=True, return_counts=True)
+            if missed is not None:
+                found = _holds(missed, slots)
+                more = both(extended, first) & ~counted if size > 1 else ~counted
+                extended = np.zeros(len(phrases.words) + 1, dtype=bool)
+                extended[first] = known[first] | found | more
+                counted = more | (found & counted & ~known[first])
+            unique, one, counts = np.unique(hashes[counted], return_index=True, return_counts=True)
             example = first[counted][one]
-            yield pa.record_batch({
-                "lang": phrases.languages.take(pa.array(phrases.text[example])).cast(pa.string()),
-                "phrase": phrases.written(example, size).cast(pa.string()),
-                "size": pa.array(np.full(len(one), size, dtype=np.int32)),
-                "slot": pa.array(slots[counted][one]),
-                "known": pa.array(known[example]),
-                "count": pa.array(counts.astype(np.int64)),
-            })
+            written = known[example] if missed is None else np.ones(len(one), dtype=bool)
+            yield _rows(phrases, example[written], size, counts[written])
+            if not written.all():
+                yield _rows(phrases, counts=counts[~written], border=unique[~written])
+
+
+def _rows(phrases: _Phrases, example: np.ndarray | None = None, size: int = 0, counts: np.ndarray = (), border: np.ndarray | None = None) -> pa.RecordBatch:
+    nothing = lambda kind: pa.nulls(len(counts), kind)
+    if example is not None:
+        languages = phrases.languages.take(pa.array(phrases.text[example])).cast(pa.string())
+    else:
+        languages = phrases.languages.dictionary if border is None else nothing(pa.string())
+    return pa.record_batch({
+        "lang": languages,
+        "phrase": nothing(pa.string()) if example is None else phrases.written(example, size).cast(pa.string()),
+        "border": nothing(pa.int64()) if border is None else pa.array(border.view(np.int64)),
+        "count": pa.array(np.asarray(counts).astype(np.int64)),
+    })
 
 
 def _bits(slots: DataFrame) -> np.ndarray:
@@ -146,26 +167,28 @@ def _bits(slots: DataFrame) -> np.ndarray:
     return table
 
 
-def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT, sample: float = SAMPLE) -> DataFrame:
-    """``lang``, ``phrase``, ``size`` (words) and ``count`` for every word, and for
-    every phrase of up to ``longest`` words that occurs ``min_count`` times or more.
+def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT, sample: float = SAMPLE) -> tuple[DataFrame, DataFrame]:
+    """``lang``, ``phrase`` and ``count`` of every word and phrase of up to ``longest``
+    words that occurs ``min_count`` times or more, and ``lang`` and ``n``, the number of
+    words of each language.
 
     Overlapping occurrences all count. Only ``lang`` and ``text`` are read; null texts
     are empty. Repeated rows count each time."""
     texts = docs.select("lang", "text")
+    slot = lambda hashes: F.shiftrightunsigned(hashes, 64 - _TABLE_BITS).alias("slot")
     hashes = texts.sample(sample, seed=1).mapInArrow(partial(_sampled, longest=longest), "hash long, count long")
     often = max(2, int(min_count * sample / 2))
-    proposed = _bits(hashes.groupBy("hash").agg(F.sum("count").alias("count")).filter(F.col("count") >= often).select(
-        F.shiftrightunsigned("hash", 64 - _TABLE_BITS).alias("slot")))
+    proposed = _bits(hashes.groupBy("hash").agg(F.sum("count").alias("count")).filter(F.col("count") >= often).select(slot("hash")))
     count = lambda name, **tables: staged(
-        texts.mapInArrow(partial(_counted, longest=longest, **tables), "lang string, phrase string, size int, slot long, known boolean, count long")
-        .groupBy("lang", "phrase").agg(F.sum("count").alias("count"), *[F.max(c).alias(c) for c in ("size", "slot", "known")])
-        .filter((F.col("size") == 1) | (F.col("count") >= min_count)), name)
+        texts.mapInArrow(partial(_counted, longest=longest, **tables), "lang string, phrase string, border long, count long")
+        .groupBy("lang", "phrase", "border").agg(F.sum("count").alias("count"))
+        .filter((F.col("count") >= min_count) | (F.col("phrase").isNull() & F.col("border").isNull())), name)
     counts = count("phrases", proposed=proposed)
-    missed = _bits(counts.filter(~F.col("known") & (F.col("count") >= min_count) & (F.col("size") < longest)))
+    frequent = counts.filter("phrase IS NOT NULL")
+    missed = _bits(counts.filter("border IS NOT NULL").select(slot("border")))
     if missed.any():
-        counts = counts.unionByName(count("missed-phrases", proposed=proposed, missed=missed))
-    return counts.select("lang", "phrase", "size", "count")
+        frequent = frequent.unionByName(count("missed-phrases", proposed=proposed, missed=missed))
+    return frequent.select("lang", "phrase", "count"), counts.filter("phrase IS NULL AND border IS NULL").select("lang", F.col("count").alias("n"))
 
 
 def _part(first: Column | int, size: Column | int) -> Column:
@@ -179,9 +202,9 @@ def collocations(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_C
     counts, ``a`` is its own, and the score is ``floor(2000000 * a / (l + r))``. ``n`` is
     the number of words of the language. Phrases that mostly occur inside one longer
     phrase are left out. Ties go to the larger ``a``, then to the phrase that sorts first."""
-    counts = phrase_counts(docs, longest, min_count, sample)
-    frequent = counts.filter(F.col("count") >= min_count)
-    found = frequent.filter("size > 1").select("lang", "phrase", "size", F.col("count").alias("a"), F.split("phrase", " ").alias("words"))
+    frequent, totals = phrase_counts(docs, longest, min_count, sample)
+    found = frequent.select("lang", "phrase", F.col("count").alias("a"), F.split("phrase", " ").alias("words")).withColumn(
+        "size", F.size("words")).filter("size > 1")
     cuts = found.select("lang", "phrase", "a", "words", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")).select(
         "lang", "phrase", "a", "k", _part(1, F.col("k")).alias("left"), _part(F.col("k") + 1, F.col("size") - F.col("k")).alias("right"))
     side = lambda part, name: frequent.select("lang", F.col("phrase").alias(part), F.col("count").alias(name))
@@ -201,7 +224,6 @@ def collocations(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_C
     # The best of each share first, so that no task ranks all phrases of a language.
     best = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order))).filter(F.col("place") <= top)
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= top)
-    totals = counts.filter("size = 1").groupBy("lang").agg(F.sum("count").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 

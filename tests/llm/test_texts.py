@@ -233,3 +233,16 @@ def test_conversations_survive_any_content(spark):
 def test_null_texts_have_no_shingles():
     hashes, text, counts = near_duplicates.shingle_counts(pa.array(["a b c d e f", None, "", "x"]))
     assert text.tolist() == [0, 0, 3] and counts.tolist() == [1, 1, 1] and len(hashes) == 3
+
+
+def test_long_shared_passages_are_found_whole(spark):
+    """Texts of made-up sentences around stretches that other texts hold too, at any place in them."""
+    r = np.random.default_rng(5)
+    sentences = lambda seed, n: " ".join(w + r.choice(["", "", "", "", "", "", ".", "!\n"]) for w in words(seed, n))
+    shared = [sentences(500 + k, 60) for k in range(4)]
+    texts = {k: f"{sentences(600 + k, 30)} {shared[k % 4]} {sentences(700 + k, 30)}" for k in range(40)}
+    texts |= {50: texts[7], 51: texts[7], 52: "few words", 53: "few words"}
+    found = {(p["doc_id"], p["kept_doc_id"]): (p["start"], p["end"], p["n_words"])
+             for p in passages.repeated_passages(table(spark, texts)).collect()}
+    expected = {(k, k % 4): (texts[k].index(shared[k % 4]), texts[k].index(shared[k % 4]) + len(shared[k % 4].rstrip()), 60) for k in range(4, 40)}
+    assert found == expected | {(k, 7): (0, len(texts[7].rstrip()), 120) for k in (50, 51)}
