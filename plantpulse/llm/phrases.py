@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantpulse.llm import words as W
+from plantpulse.llm.bits import bit_table, may_hold
 from plantpulse.llm.tables import documents, staged
 
 LONGEST = 4
@@ -38,7 +39,8 @@ TOP = 2000
 SAMPLE = 0.1
 #: A longer phrase hides the phrases inside it if it makes up this share of their occurrences, in percent.
 HIDING_PERCENT = 80
-_TABLE_BITS = 27
+#: Texts are counted in blocks of so many bytes; a task holds the phrases of one.
+BLOCK_BYTES = 500_000
 _SPREAD = 64
 
 _NORMAL = np.arange(256, dtype=np.uint8)
@@ -95,17 +97,9 @@ def _name_hashes(names: W.TextBytes) -> list[int]:
             for a, b in zip(names.offsets[:-1], names.offsets[1:], strict=True)]
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-
-
-def _holds(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (table[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1
-
-
 def _sampled(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
     """Hashes of all phrases with their counts."""
-    for batch in (part for whole in batches for part in W.chunks(whole)):
+    for batch in (part for whole in batches for part in W.chunks(whole, size=BLOCK_BYTES)):
         phrases = _Phrases(batch)
         found, counts = np.unique(np.concatenate([phrases.of_length(size)[0] for size in range(1, longest + 1)]), return_counts=True)
         yield pa.record_batch({"hash": pa.array(found.view(np.int64)), "count": pa.array(counts.astype(np.int64))})
@@ -118,7 +112,7 @@ def _counted(batches: Iterator[pa.RecordBatch], longest: int, proposed: np.ndarr
 
     With ``missed``, instead the counts of the border phrases among these, and of all
     others that can be frequent if these are."""
-    for batch in (part for whole in batches for part in W.chunks(whole)):
+    for batch in (part for whole in batches for part in W.chunks(whole, size=BLOCK_BYTES)):
         phrases = _Phrases(batch)
         if missed is None:
             yield _rows(phrases, counts=np.bincount(phrases.languages.indices.to_numpy()[phrases.text], minlength=len(phrases.languages.dictionary)))
@@ -126,12 +120,11 @@ def _counted(batches: Iterator[pa.RecordBatch], longest: int, proposed: np.ndarr
         known = extended = None
         for size in range(1, longest + 1):
             hashes, first = phrases.of_length(size)
-            slots = _slot(hashes)
             counted = both(known, first) if size > 1 else np.ones(len(first), dtype=bool)
             known = np.zeros(len(phrases.words) + 1, dtype=bool)
-            known[first] = _holds(proposed, slots)
+            known[first] = may_hold(proposed, hashes)
             if missed is not None:
-                found = _holds(missed, slots)
+                found = may_hold(missed, hashes)
                 more = both(extended, first) & ~counted if size > 1 else ~counted
                 extended = np.zeros(len(phrases.words) + 1, dtype=bool)
                 extended[first] = known[first] | found | more
@@ -158,15 +151,6 @@ def _rows(phrases: _Phrases, example: np.ndarray | None = None, size: int = 0, c
     })
 
 
-def _bits(slots: DataFrame) -> np.ndarray:
-    """The table of fixed size with the bits of ``slot`` set."""
-    table = np.zeros(1 << (_TABLE_BITS - 6), dtype=np.uint64)
-    groups = slots.groupBy(F.shiftright("slot", 6).cast("int").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toArrow()
-    table[groups.column("at").to_numpy()] = groups.column("bits").to_numpy().view(np.uint64)
-    return table
-
-
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT, sample: float = SAMPLE) -> tuple[DataFrame, DataFrame]:
     """``lang``, ``phrase`` and ``count`` of every word and phrase of up to ``longest``
     words that occurs ``min_count`` times or more, and ``lang`` and ``n``, the number of
@@ -175,17 +159,16 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     Overlapping occurrences all count. Only ``lang`` and ``text`` are read; null texts
     are empty. Repeated rows count each time."""
     texts = docs.select("lang", "text")
-    slot = lambda hashes: F.shiftrightunsigned(hashes, 64 - _TABLE_BITS).alias("slot")
     hashes = texts.sample(sample, seed=1).mapInArrow(partial(_sampled, longest=longest), "hash long, count long")
     often = max(2, int(min_count * sample / 2))
-    proposed = _bits(hashes.groupBy("hash").agg(F.sum("count").alias("count")).filter(F.col("count") >= often).select(slot("hash")))
+    proposed = bit_table(hashes.groupBy("hash").agg(F.sum("count").alias("count")).filter(F.col("count") >= often), "hash")
     count = lambda name, **tables: staged(
         texts.mapInArrow(partial(_counted, longest=longest, **tables), "lang string, phrase string, border long, count long")
         .groupBy("lang", "phrase", "border").agg(F.sum("count").alias("count"))
         .filter((F.col("count") >= min_count) | (F.col("phrase").isNull() & F.col("border").isNull())), name)
     counts = count("phrases", proposed=proposed)
     frequent = counts.filter("phrase IS NOT NULL")
-    missed = _bits(counts.filter("border IS NOT NULL").select(slot("border")))
+    missed = bit_table(counts.filter("border IS NOT NULL"), "border")
     if missed.any():
         frequent = frequent.unionByName(count("missed-phrases", proposed=proposed, missed=missed))
     return frequent.select("lang", "phrase", "count"), counts.filter("phrase IS NULL AND border IS NULL").select("lang", F.col("count").alias("n"))
