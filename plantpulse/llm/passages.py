@@ -1,9 +1,9 @@
 """Passages that repeat within or across documents, found by hashing lines and sentences.
 
 Lines are cut at sentence ends too, because a shared passage may stand inside a
-longer line. A stretch as long as a passage is also cut after certain words, chosen by
-their hashes alone, so that equal words are cut alike wherever they stand. A digest
-ignores case and the kind and number of blanks. Digests are grouped over the whole
+longer line. Of a sentence as long as a passage, parts of ``PART_WORDS`` words are hashed
+instead. They begin at words chosen by their hashes alone, so that equal words give equal
+parts wherever they stand. A digest ignores case and the kind and number of blanks. Digests are grouped over the whole
 corpus; the occurrence with the smallest ``doc_id`` and position stays, and the others
 are repeats.
 
@@ -18,6 +18,7 @@ Texts that are wholly equal aren't searched: all but one are a single passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantpulse.llm import words as W
+from plantpulse.llm.bits import bit_table, may_hold
 from plantpulse.llm.tables import documents, staged
 
 #: A shorter sentence joins the next one of its line.
 UNIT_WORDS = 4
 PASSAGE_WORDS = 20
-#: One of so many words in a row ends a unit of a long stretch.
-CUT_WORDS = 5
-#: So many words beyond a stretch are compared.
-REACH = 64
-
+#: Length of the parts of long sentences, and the largest distance between the words at which they begin.
+PART_WORDS = 10
+#: So many words beyond a stretch are compared; more than any sentence has that isn't cut into parts.
+REACH = 32
+#: Repeated units that touch must have so many words together to be compared further.
+LEAST_WORDS = 8
+
+WORD, BLANKS = r"[^\x20\x09-\x0D]+", " \t\n\x0b\f\r"
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -50,16 +55,18 @@ def _word_places(data: W.TextBytes, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _least_words(words: np.ndarray) -> np.ndarray:
-    """Which words have the smallest hash of some ``CUT_WORDS`` words in a row."""
+    """Which words have the smallest hash of some ``PART_WORDS`` words in a row."""
     least = np.zeros(len(words), dtype=bool)
-    if len(words) >= CUT_WORDS:
-        runs = np.lib.stride_tricks.sliding_window_view(words, CUT_WORDS)
+    if len(words) >= PART_WORDS:
+        runs = np.lib.stride_tricks.sliding_window_view(words, PART_WORDS)
         least[np.argmin(runs, axis=1) + np.arange(len(runs))] = True
     return least
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines, sentences and parts of long ones, with their places in words and code points."""
+def _units(batches: Iterator[pa.RecordBatch], repeated: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Lines, sentences and parts of long ones that may be among the ``repeated``, with
+    their places in words and code points. Without ``repeated``, only the digests of all
+    of them, each with a hash of its text and place."""
     for batch in (part for whole in batches for part in W.chunks(whole)):
         data = W.TextBytes(batch.column("text"))
         words, offsets = data.words(fold_case=True)
@@ -73,20 +80,32 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sentences = np.flatnonzero(sentences)
         lengths = np.diff(np.append(sentences, len(words)))
         begins[sentences[1:][lengths[:-1] >= UNIT_WORDS]] = True
-        cuts = np.zeros(len(words) + 1, dtype=bool)
-        cuts[1:] = np.repeat(lengths >= PASSAGE_WORDS, lengths) & _least_words(words)
-        cuts[:-1] &= ~begins
-        cuts[-1:] = False
-        first = np.flatnonzero(begins | cuts[:-1])
+        long = np.repeat(lengths >= PASSAGE_WORDS, lengths)
+        first = np.flatnonzero(begins)
         last = np.append(first[1:], len(words))[:len(first)] - 1
+        digest, digest2 = W.run_hashes(words, first), W.run_hashes(W.mix(words), first)
+        parts, part = W.windows(words, offsets, PART_WORDS)
+        parts2, _ = W.windows(W.mix(words), offsets, PART_WORDS)
+        taken = (long & _least_words(words))[part]
+        join = lambda units, own: np.concatenate([units[~long[first]], own[taken]])
+        digest, digest2 = join(digest, parts), join(digest2, parts2)
+        whole = join(np.ones(len(first), dtype=bool), np.zeros(len(part), dtype=bool))
+        first, last = join(first, part), join(last, part + PART_WORDS - 1)
         text = np.searchsorted(offsets, first, side="right") - 1
+        if repeated is None:
+            keys = batch.column("text_key").to_numpy().view(np.uint64)[text]
+            place = W.mix(keys + (first - offsets[text]).astype(np.uint64))
+            yield pa.record_batch({"digest": pa.array(digest.view(np.int64)), "place": pa.array(place.view(np.int64))})
+            continue
+        found = may_hold(repeated, digest)
+        text, first, last = text[found], first[found], last[found]
         columns = {"at": first - offsets[text], "until": last + 1 - offsets[text], "start": start[first], "end": end[last],
-                   "digest": W.run_hashes(words, first), "digest2": W.run_hashes(W.mix(words), first)}
+                   "digest": digest[found].view(np.int64), "digest2": digest2[found].view(np.int64)}
         yield pa.record_batch({
             "doc_id": batch.column("doc_id").take(pa.array(text)),
             "text_key": batch.column("text_key").take(pa.array(text)),
             **{name: pa.array(values.astype(np.int64)) for name, values in columns.items()},
-            "whole": pa.array(~cuts[first] & ~cuts[last + 1]),
+            "whole": pa.array(whole[found]),
         })
 
 
@@ -158,20 +177,26 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     points of the original text, end exclusive), ``n_words``, and ``kept_doc_id``
     and ``kept_start`` where its longest stretch stays.
 
-    A shared passage is found if it holds a whole line or sentence, or ``PASSAGE_WORDS``
-    words of one. Of wholly equal texts, the one with the smallest id is searched; the
+    A shared passage is found if it holds whole lines or sentences of ``LEAST_WORDS`` words
+    together, or ``PASSAGE_WORDS`` words of one; one of 50 words always does. Of wholly equal texts, the one with the smallest id is searched; the
     others refer to it, even for what is removed there.
 
     Only ``doc_id`` and ``text`` are read. Null and empty texts have no passages.
     Repeated rows (same id and text) are one document and don't repeat each other."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    same = texts.groupBy("text_key", F.hash("text").alias("check")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first <> last")
-    copies = texts.select("doc_id", "text_key", F.hash("text").alias("check")).join(same, ["text_key", "check"]).filter(
-        ~F.col("doc_id").eqNullSafe(F.col("first"))).select("doc_id", "text_key", "first").distinct()
-    copies = staged(copies, "copies")
+    known = texts.select("doc_id", "text_key", F.hash("text").alias("check"), F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
+                         (F.length("text") - F.length(F.ltrim("text", F.lit(BLANKS)))).cast("long").alias("start"),
+                         F.length(F.rtrim("text", F.lit(BLANKS))).cast("long").alias("end"))
+    same = known.groupBy("text_key", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first <> last")
+    copies = staged(known.join(same, ["text_key", "check"]).filter(~F.col("doc_id").eqNullSafe(F.col("first"))).select(
+        "doc_id", "text_key", "start", "end", "n_words", F.col("first").alias("kept_doc_id"), F.col("start").alias("kept_start")).distinct(), "copies")
+
+    # Most units are unique. They are ruled out by their digests alone; equal texts don't make a unit repeat.
+    digests = texts.mapInArrow(_units, "digest long, place long").groupBy("digest").agg(F.min("place").alias("a"), F.max("place").alias("b"))
     units = staged(texts.mapInArrow(
-        _units, f"doc_id {kind}, text_key long, at long, until long, start long, end long, digest long, digest2 long, whole boolean"), "units")
+        partial(_units, repeated=bit_table(digests.filter("a <> b"), "digest")),
+        f"doc_id {kind}, text_key long, at long, until long, start long, end long, digest long, digest2 long, whole boolean"), "units")
     searched = units.join(copies, _on(units, copies, "doc_id", "text_key"), "left_anti")
 
     place = F.struct("doc_id", "text_key", "at", "start")
@@ -181,20 +206,22 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     # Where a text repeats a few words over and over, as many of them stay as a passage has.
     repeats = repeats.filter(~inside | F.col("whole") | (F.col("at") >= F.col("kept.at") + passage_words))
 
-    in_text = Window.partitionBy("doc_id", "text_key").orderBy("at")
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("at", "until")
+    reached = F.max("until").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     before = lambda c: F.lag(c).over(in_text)
-    touches = F.coalesce(before("until") == F.col("at"), F.lit(False))
+    touches = F.coalesce(F.col("at") <= reached, F.lit(False))
     follows = touches & before("kept.doc_id").eqNullSafe(F.col("kept.doc_id")) & (before("kept.text_key") == F.col("kept.text_key")) & (
         before("kept.at") - before("at") == F.col("kept.at") - F.col("at"))
-    marked = repeats.select("*", (~touches & ~inside).alias("open_before"),
-                            (~F.coalesce(F.lead("at").over(in_text) == F.col("until"), F.lit(False))).alias("open_after"),
-                            (~follows).cast("int").alias("new")).withColumn("stretch", F.sum("new").over(in_text))
+    last = F.coalesce(F.lead("at").over(in_text) > F.greatest("until", reached), F.lit(True))
+    marked = repeats.select("*", (~touches).alias("open_before"), last.alias("open_after"), (~follows).cast("int").alias("new")).select(
+        "*", F.sum("new").over(in_text).alias("stretch"), F.sum(F.col("open_before").cast("int")).over(in_text).alias("group"))
+    group = Window.partitionBy("doc_id", "text_key", "group")
+    marked = marked.withColumn("group_words", F.max("until").over(group) - F.min("at").over(group)).filter(F.col("group_words") >= LEAST_WORDS)
     stretches = staged(marked.groupBy("doc_id", "text_key", "stretch").agg(
         F.min("at").alias("at"), F.max("until").alias("until"), F.min("start").alias("start"), F.max("end").alias("end"),
         F.min_by("kept", "at").alias("kept"), F.bool_or("open_before").alias("open_before"), F.bool_or("open_after").alias("open_after")).withColumn(
-        "room", F.when(inside, F.greatest(F.lit(0), F.col("at") - F.col("kept.at") - F.col("until") + F.col("at"))).otherwise(REACH)), "stretches")
+        "room", F.when(inside & (F.col("at") < F.col("kept.at") + passage_words), 0).otherwise(REACH)), "stretches")
 
-    reached = F.max("until").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     joined = _extended(texts, stretches, kind).withColumn("apart", F.coalesce((F.col("at") > reached).cast("int"), F.lit(0))).withColumn(
         "passage", F.sum("apart").over(in_text))
     found = joined.groupBy("doc_id", "text_key", "passage").agg(
@@ -202,11 +229,7 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
         F.max(F.struct((F.col("until") - F.col("at")).alias("size"), (-F.col("at")).alias("early"), "kept")).alias("most"),
     ).select("doc_id", "start", "end", "n_words", F.col("most.kept.doc_id").alias("kept_doc_id"), F.col("most.kept.start").alias("kept_start"))
 
-    whole = units.join(copies.select(F.col("first").alias("doc_id"), "text_key").distinct(), ["doc_id", "text_key"], "left_semi").groupBy(
-        "doc_id", "text_key").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("until").alias("n_words"))
-    removed = copies.join(whole.withColumnRenamed("doc_id", "first"), ["first", "text_key"]).select(
-        "doc_id", "start", "end", "n_words", F.col("first").alias("kept_doc_id"), F.col("start").alias("kept_start"))
-    return found.unionByName(removed).filter(F.col("n_words") >= passage_words)
+    return found.unionByName(copies.drop("text_key")).filter(F.col("n_words") >= passage_words)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
