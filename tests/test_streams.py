@@ -3,6 +3,7 @@ All readings are made up for the test."""
 
 import datetime as dt
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -176,6 +177,28 @@ def test_layers_restart_without_loss_or_repeats(spark, tmp_path):
     assert rows_of(read_layer(spark, straight.table("gold"), "gold")) == stored["gold"]
 
 
+def test_running_layers_take_in_empty_files(spark, tmp_path):
+    layout, landing = layers.LayerLayout(str(tmp_path)), tmp_path / "landing_zone"
+    landing.mkdir()
+    named = lambda: sorted(r["_input_file_name"].rsplit("/", 1)[1] for r in read_layer(spark, layout.table("bronze"), BRONZE).collect())
+    queries = layers.start_layers(spark, layout, empty_files_every=0.5)
+    try:
+        (landing / "empty 1.json").write_text("")
+        (landing / "_hidden.json").write_text("")
+        land(landing, 2)
+        expected = ["cut-2.json", "empty 1.json", "empty-2.json", "good-2.json", "good-2.json"]
+        until = time.monotonic() + 60
+        while named() != expected and time.monotonic() < until:
+            time.sleep(0.5)
+        assert named() == expected
+    finally:
+        layers.stop_layers(queries)
+    queries = layers.start_layers(spark, layout)
+    layers.drain(queries)
+    layers.stop_layers(queries)
+    assert named() == expected
+
+
 def run_in_parts(spark, tmp_path, start, batches):
     """Run a stream once per batch of silver rows, each time from its checkpoint."""
     silver, out = str(tmp_path / "silver"), str(tmp_path / "out")
