@@ -11,8 +11,9 @@ from plantpulse.operators.rolling import rolling_alerts
 from plantpulse.operators.windows import window_stats
 from plantpulse.plans.late_repair import repair_late_gold
 from plantpulse.schema import BRONZE, SILVER
-from plantpulse.sources import read_layer, write_layer
-from plantpulse.streaming import layers, live, notifications, unique
+from plantpulse.sources import read_layer, stream_layer, write_layer
+from plantpulse.streaming import layers, live, notifications, rolling_state, unique, window_state
+from plantpulse.streaming.batches import BatchTable
 
 from helpers import norm, rows_of
 
@@ -98,6 +99,46 @@ def test_rolling_state_equals_batch_across_batches_and_restart(spark, tmp_path):
     assert set(current) == {"d0", "d1"} and current["d1"]["alert_status"] == "CRITICAL"
 
 
+def test_a_busy_device_fits_into_one_large_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rolling_state, "FEW_READINGS", 1000)
+    silver, out, ckpt = str(tmp_path / "silver"), str(tmp_path / "rolling"), str(tmp_path / "ckpt")
+    for part, size in enumerate((30, 4000, 20)):
+        spark.range(size).select(
+            F.when(F.col("id") % 10 > 0, "hub").otherwise(F.concat(F.lit("d"), F.col("id") % 7)).alias("device_id"),
+            F.timestamp_seconds(F.lit(1704103200 + 10000 * part) + F.col("id") % 900).alias("timestamp"),
+            F.when(F.col("id") % 50 == 0, 90.5).otherwise(20.0 + F.col("id") % 13).alias("temperature"), F.lit(50.0).alias("humidity"),
+            F.lit("OK").alias("status"), F.lit("f").alias("_input_file_name"), F.timestamp_seconds(F.lit(1704200000 + part)).alias("_ingested_time"),
+            F.col("id").cast("int").alias("_position")).coalesce(1).write.mode("append").parquet(silver)
+        live.start_rolling_alerts(spark, silver, out, ckpt, AVAILABLE_NOW).awaitTermination()
+    assert rows_of(live.rolling_rows(spark, out).drop("_ingested_time")) == rows_of(rolling_alerts(spark.read.parquet(silver)))
+    stored = BatchTable(spark, f"{out}/rows", rolling_state.ROLLING_ROWS).all().filter("device_id = 'hub'")
+    assert stored.groupBy("_ingested_time", "_range").count().agg(F.max("count")).first()[0] < 1000
+    assert BatchTable(spark, f"{out}/history", rolling_state.HISTORY_ROWS).latest()[1].groupBy("device_id").count().filter("count > 14").isEmpty()
+
+
+def test_a_stored_batch_is_not_stored_again(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "numbers"), spark.range(0).schema)
+    assert table.latest()[0] == -1 and table.all().count() == 0
+    table.write(3, spark.range(5))
+    (tmp_path / "numbers" / "000000000004-crashed").mkdir()
+    assert table.write(3, spark.range(7)).count() == 5 and not table.holds(4)
+    for batch_id in (4, 5):
+        table.write(batch_id, spark.range(batch_id))
+    assert (table.latest()[0], table.latest(before=5)[0], table.all(after=3).count()) == (5, 4, 9)
+    table.drop_old(keep=1)
+    assert table.all().count() == 5
+
+
+def test_window_state_is_read_from_the_last_snapshot(spark, tmp_path):
+    silver, state = str(tmp_path / "silver"), str(tmp_path / "state")
+    for step in range(7):
+        add_silver_file(spark, silver, step, [("a", "10:00:00"), (f"d{step}", f"10:{step:02d}:30")])
+    window_state.start_window_state(stream_layer(spark, silver, "silver", 1), state, str(tmp_path / "ckpt"), AVAILABLE_NOW, snapshot_every=3).awaitTermination()
+    current = window_state.current_window_state(spark, state)
+    assert rows_of(current) == rows_of(window_stats(spark.read.parquet(silver)))
+    assert {name.split("/")[-2].split("-")[0] for name in current.inputFiles()} == {"000000000005", "000000000006"}
+
+
 def test_silver_stream_resumes_without_repeats(spark, tmp_path):
     bronze, silver, ckpt = str(tmp_path / "bronze"), str(tmp_path / "silver"), str(tmp_path / "ckpt")
     ingested = dt.datetime(2024, 1, 1, 11, 0, tzinfo=UTC)
