@@ -202,6 +202,16 @@ def test_ranges_follow_the_order_and_are_alike(spark, n):
         assert len(sizes) == 18 and max(sizes) < 3 * n / 18
 
 
+@pytest.mark.parametrize("days", [10, 40])
+def test_ranges_do_not_grow_with_the_time_covered(spark, days):
+    rows = spark.range(days * 96).select(
+        F.lit("hub").alias("k"), F.when(F.col("id") > 5, F.timestamp_seconds(F.col("id") * 900 - 864000)).alias("at"))
+    numbered = rows.select("*", range_number(rows, ["k", "at"]).alias("r"))
+    assert numbered.groupBy("r").count().agg(F.max("count")).first()[0] <= 24
+    in_order = [r["r"] for r in numbered.orderBy(F.asc_nulls_first("at")).collect()]
+    assert in_order == sorted(in_order)
+
+
 def test_latest_and_summary_take_the_last_rows(spark):
     base = ts("2024-01-01T10:00:00Z")
     readings = [("d", base + dt.timedelta(minutes=i), 95.0 if i == 0 else 20.0, 50.0) for i in range(16)]
