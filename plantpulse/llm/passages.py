@@ -1,11 +1,11 @@
 """Passages that repeat within or across documents, found by hashing lines and sentences.
 
 Lines are cut at sentence ends too, because a shared passage may stand inside a
-longer line. Of a sentence as long as a passage, parts of ``PART_WORDS`` words are hashed
-instead. They begin at words chosen by their hashes alone, so that equal words give equal
-parts wherever they stand. A digest ignores case and the kind and number of blanks. Digests are grouped over the whole
-corpus; the occurrence with the smallest ``doc_id`` and position stays, and the others
-are repeats.
+longer line. Of a sentence, or a row of very short ones, that is as long as a passage,
+parts of ``PART_WORDS`` words are hashed instead. They begin at words chosen by their
+hashes alone, so that equal words give equal parts wherever they stand. A digest ignores
+case and the kind and number of blanks. Digests are grouped over the whole corpus; the
+occurrence with the smallest ``doc_id`` and position stays, and the others are repeats.
 
 Repeated units that follow one another, here and where they are kept, form a stretch. It
 is compared with the kept text word by word beyond both ends, as a shared passage may
@@ -80,9 +80,9 @@ def _units(batches: Iterator[pa.RecordBatch], repeated: np.ndarray | None = None
         sentences = np.flatnonzero(sentences)
         lengths = np.diff(np.append(sentences, len(words)))
         begins[sentences[1:][lengths[:-1] >= UNIT_WORDS]] = True
-        long = np.repeat(lengths >= PASSAGE_WORDS, lengths)
         first = np.flatnonzero(begins)
         last = np.append(first[1:], len(words))[:len(first)] - 1
+        long = np.repeat(last - first + 1 >= PASSAGE_WORDS, last - first + 1)
         digest, digest2 = W.run_hashes(words, first), W.run_hashes(W.mix(words), first)
         parts, part = W.windows(words, offsets, PART_WORDS)
         parts2, _ = W.windows(W.mix(words), offsets, PART_WORDS)
