@@ -1,7 +1,9 @@
 """Near-duplicate embeddings by random-hyperplane sign hashing.
 
 The signs of a vector's products with random planes form its key in each of
-several tables. Vectors that share a key in any table are compared exactly.
+several tables. Vectors that share a key in any table are compared, first by short
+forms with a byte per component. Their rounding errors are known, so only vectors that
+surely have no link in a bucket are left out there; the others are compared exactly.
 Bits per key grow with the logarithm of the number of vectors, so buckets stay
 small, and the number of tables follows from the bits and the wanted recall.
 Equal vectors are compared once. A bucket above ``BLOCK`` vectors is cut into
@@ -46,6 +48,14 @@ def _matrix(column: pa.Array) -> list[np.ndarray | None]:
     return found
 
 
+def _short(x: np.ndarray) -> bytes:
+    """A vector in whole steps from -127 to 127, behind the step's size and the length of the rounding error."""
+    step = np.float32(np.abs(x).max() / 127)
+    steps = np.rint(x / step).clip(-127, 127).astype(np.int8)
+    error = np.linalg.norm(x - steps * np.float64(step))
+    return np.array([step, error], dtype=np.float32).tobytes() + steps.tobytes()
+
+
 def _keys(bits: int, tables: int):
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
@@ -54,21 +64,40 @@ def _keys(bits: int, tables: int):
             out = []
             for x in vectors:
                 if x is None:
-                    out.append((None, None, None))
+                    out.append((None, None, None, None))
                     continue
                 if len(x) not in planes:
                     planes[len(x)] = np.random.default_rng(len(x)).standard_normal((tables * bits, len(x)))
                 signs = (planes[len(x)] @ x > 0).reshape(tables, bits)
-                out.append((hashlib.blake2b(x.tobytes(), digest_size=16).digest(), x, signs @ (1 << np.arange(bits))))
+                out.append((hashlib.blake2b(x.tobytes(), digest_size=16).digest(), x, signs @ (1 << np.arange(bits)), _short(x)))
             yield pa.record_batch({
                 "vec_id": batch.column("vec_id"),
-                "digest": pa.array([d for d, _, _ in out], pa.binary()),
-                "unit": pa.array([x for _, x, _ in out], pa.list_(pa.float64())),
-                "keys": pa.array([k for _, _, k in out], pa.list_(pa.int32())),
+                "digest": pa.array([o[0] for o in out], pa.binary()),
+                "unit": pa.array([o[1] for o in out], pa.list_(pa.float64())),
+                "keys": pa.array([o[2] for o in out], pa.list_(pa.int32())),
+                "short": pa.array([o[3] for o in out], pa.binary()),
             })
     return keyed
 
 
+def _may_link(cosine: float):
+    def near(group: pa.Table) -> pa.Table:
+        """The vectors that may have a link in this pair of blocks."""
+        group = group.combine_chunks()
+        short = np.stack([np.frombuffer(s, dtype=np.uint8) for s in group.column("short").to_pylist()])
+        step, error = np.ascontiguousarray(short[:, :8]).view(np.float32).T
+        unit = short[:, 8:].view(np.int8) * step[:, None]
+        # Also covers what 32-bit sums and the stored error round off.
+        error = error * 1.001 + 1e-6 * short.shape[1]
+        may = unit @ unit.T + error[:, None] + error + 3 * np.outer(error, error) >= cosine
+        np.fill_diagonal(may, False)
+        if group.column("low")[0].as_py() != group.column("high")[0].as_py():
+            block = group.column("block").to_numpy()
+            may &= block[:, None] != block
+        return group.drop_columns(["short"]).take(pa.array(np.flatnonzero(may.any(axis=1))))
+    return near
+
+
 def _compare(cosine: float):
     def compared(group: pa.Table) -> pa.Table:
         """Each vector's links that no earlier table has found, and the first
@@ -94,9 +123,9 @@ def _compare(cosine: float):
             if (lower == first).all():
                 break
             first = lower
-        digest, linked = group.column("digest"), np.flatnonzero(links)
-        return pa.table({"digest": digest.take(linked), "links": pa.array(links[linked].astype(np.int64)),
-                         "first": digest.take(first[linked])})
+        node, linked = group.column("node"), np.flatnonzero(links)
+        return pa.table({"node": node.take(linked), "links": pa.array(links[linked].astype(np.int64)),
+                         "first": node.take(first[linked])})
     return compared
 
 
@@ -111,30 +140,34 @@ def embedding_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     bits, tables = tables_for(vectors.count(), cosine)
     kind = vectors.schema["vec_id"].dataType.simpleString()
     keyed = staged(vectors.select("vec_id", "embedding").mapInArrow(
-        _keys(bits, tables), f"vec_id {kind}, digest binary, unit array<double>, keys array<int>"), "keys")
+        _keys(bits, tables), f"vec_id {kind}, digest binary, unit array<double>, keys array<int>, short binary"), "keys")
+    # The smallest id comes first in a node, null ids last, so that the root of a component holds its id.
     distinct = staged(keyed.filter("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("copies"),
-        F.first("unit").alias("unit"), F.first("keys").alias("keys")), "vectors")
+        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("unit").alias("unit"),
+        F.first("keys").alias("keys"), F.first("short").alias("short")).withColumn(
+        "node", F.struct(F.col("id").isNull().alias("no_id"), "id", "digest")).drop("id"), "vectors")
 
-    placed = distinct.select("digest", F.size("unit").alias("dims"), F.posexplode("keys").alias("table", "key"))
+    placed = distinct.select("digest", "short", F.size("unit").alias("dims"), F.posexplode("keys").alias("table", "key"))
     bucket = ["dims", "table", "key"]
     shared = placed.groupBy(*bucket).count().filter("count > 1").withColumn(
         "blocks", F.ceil(F.col("count") / F.lit(BLOCK)).cast("int"))
     blocked = placed.join(shared, bucket).withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
+    cell = [*bucket, "low", "high"]
     cells = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "digest", *bucket, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        "digest", "short", "block", *bucket, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    near = staged(cells.groupBy(*cell).applyInArrow(
+        _may_link(cosine), "digest binary, block int, dims int, table int, key int, low int, high int"), "near")
+    node = distinct.schema["node"].dataType.simpleString()
     found = staged(
-        cells.join(distinct.select("digest", "copies", "unit", "keys"), "digest")
-        .groupBy(*bucket, "low", "high").applyInArrow(_compare(cosine), "digest binary, links long, first binary"),
+        near.join(distinct.select("digest", "node", "copies", "unit", "keys"), "digest")
+        .groupBy(*cell).applyInArrow(_compare(cosine), f"node {node}, links long, first {node}"),
         "links")
 
-    roots = connected_components(found.select(F.col("digest").alias("a"), F.col("first").alias("b")))
-    counts = found.groupBy("digest").agg(F.sum("links").alias("links"))
-    rooted = distinct.select("digest", "first_id", "copies").join(counts, "digest", "left").join(
-        roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    facts = rooted.join(lowest, "root").select(
-        "digest", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    roots = connected_components(found.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    facts = distinct.select("digest", "node", "copies").join(counts, "node", "left").join(roots, "node", "left").select(
+        "digest", F.coalesce("root", "node")["id"].alias("component_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return keyed.select("vec_id", "digest").join(facts, "digest", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
