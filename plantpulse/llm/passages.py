@@ -63,6 +63,26 @@ def _least_words(words: np.ndarray) -> np.ndarray:
     return least
 
 
+def _without_overlaps(first: np.ndarray, digest: np.ndarray) -> np.ndarray:
+    """Which parts still cover all words when a text repeats a few words over and over.
+
+    Parts with one digest then follow one another at equal steps. Of such a row stay the
+    first, the last, the first one ``PASSAGE_WORDS`` after its start, and as many between
+    them as are needed to touch."""
+    if len(first) < 3:
+        return np.ones(len(first), dtype=bool)
+    step = np.diff(first)
+    again = (digest[1:] == digest[:-1]) & (step < PART_WORDS)
+    goes_on = again.copy()
+    goes_on[1:] &= ~again[:-1] | (step[1:] == step[:-1])
+    row = np.flatnonzero(np.append(True, ~goes_on))
+    length = np.diff(np.append(row, len(first)))
+    at = np.arange(len(first)) - np.repeat(row, length)
+    step = np.repeat(np.where(length > 1, np.append(step, PART_WORDS)[row], PART_WORDS), length)
+    beyond = -(-PASSAGE_WORDS // step)
+    return (np.where(at < beyond, at, at - beyond) % np.maximum(PART_WORDS // step, 1) == 0) | np.append(~goes_on, True)
+
+
 def _units(batches: Iterator[pa.RecordBatch], repeated: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """Lines, sentences and parts of long ones that may be among the ``repeated``, with
     their places in words and code points. Without ``repeated``, only the digests of all
@@ -86,7 +106,8 @@ def _units(batches: Iterator[pa.RecordBatch], repeated: np.ndarray | None = None
         digest, digest2 = W.run_hashes(words, first), W.run_hashes(W.mix(words), first)
         parts, part = W.windows(words, offsets, PART_WORDS)
         parts2, _ = W.windows(W.mix(words), offsets, PART_WORDS)
-        taken = (long & _least_words(words))[part]
+        taken = np.flatnonzero((long & _least_words(words))[part])
+        taken = taken[_without_overlaps(part[taken], parts[taken])]
         join = lambda units, own: np.concatenate([units[~long[first]], own[taken]])
         digest, digest2 = join(digest, parts), join(digest2, parts2)
         whole = join(np.ones(len(first), dtype=bool), np.zeros(len(part), dtype=bool))
@@ -200,8 +221,10 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     searched = units.join(copies, _on(units, copies, "doc_id", "text_key"), "left_anti")
 
     place = F.struct("doc_id", "text_key", "at", "start")
-    firsts = searched.groupBy("digest", "digest2").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter("kept <> other")
-    repeats = searched.join(firsts.drop("other"), ["digest", "digest2"]).filter(~place.eqNullSafe(F.col("kept")))
+    # As a table of its own, so that Spark can split a digest that many texts share.
+    firsts = staged(searched.groupBy("digest", "digest2").agg(
+        F.min(place).alias("kept"), F.max(place).alias("other")).filter("kept <> other").drop("other"), "firsts")
+    repeats = searched.join(firsts, ["digest", "digest2"]).filter(~place.eqNullSafe(F.col("kept")))
     inside = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key"))
     # Where a text repeats a few words over and over, as many of them stay as a passage has.
     repeats = repeats.filter(~inside | F.col("whole") | (F.col("at") >= F.col("kept.at") + passage_words))

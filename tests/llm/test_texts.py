@@ -246,3 +246,21 @@ def test_long_shared_passages_are_found_whole(spark):
              for p in passages.repeated_passages(table(spark, texts)).collect()}
     expected = {(k, k % 4): (texts[k].index(shared[k % 4]), texts[k].index(shared[k % 4]) + len(shared[k % 4].rstrip()), 60) for k in range(4, 40)}
     assert found == expected | {(k, 7): (0, len(texts[7].rstrip()), 120) for k in (50, 51)}
+
+
+def test_repeated_words_stay_as_long_as_a_passage(spark):
+    texts = {1: "so " * 500, 2: "one two three " * 90, 3: "other words " + "so " * 70}
+    found = {(r["doc_id"], r["start"], r["end"]) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    second = len("one two three " * 7)
+    assert found == {(1, 60, 1499), (2, second, len(texts[2]) - 1), (3, 12, len(texts[3]) - 1)}
+
+
+@pytest.mark.parametrize("period", range(1, 12))
+def test_parts_left_out_were_covered(period):
+    first = np.concatenate([np.arange(5, 5 + 30 * period, period), [900, 907, 930]])
+    digest = np.array([1] * 30 + [2, 2, 3])
+    left = first[passages._without_overlaps(first, digest)]
+    for least in (0, 5 + passages.PASSAGE_WORDS):
+        words = [{w for at in parts if at >= least for w in range(at, at + passages.PART_WORDS)} for parts in (first, left)]
+        assert words[0] == words[1]
+    assert len(left) < len(first) or period > passages.PART_WORDS // 2
