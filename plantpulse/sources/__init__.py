@@ -1,6 +1,7 @@
 """Sources and sinks: landed JSON files and the layer tables."""
 
 from plantpulse.sources.landing import decode_readings, note_empty_files, read_landing_files, reading_elements, to_bronze
+from plantpulse.sources.large_arrays import decode_large_files
 from plantpulse.sources.layers import (
     read_layer,
     register_views,
@@ -10,6 +11,7 @@ from plantpulse.sources.layers import (
 )
 
 __all__ = [
+    "decode_large_files",
     "decode_readings",
     "note_empty_files",
     "read_landing_files",
