@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Spark datetime pattern for the same text; XXX reads both Z and +HH:MM.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+# The same with no fraction or one to six digits.
+ANY_FRACTION_PATTERN = EVENT_TIME_PATTERN.replace(r"\.[0-9]{3}", r"(\.[0-9]{1,6})?")
+ANY_FRACTION_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_event_time(text: Column | str) -> Column:
+def parse_event_time(text: Column | str, pattern: str = EVENT_TIME_PATTERN, fmt: str = EVENT_TIME_FORMAT) -> Column:
     """The UTC instant named by ``text``, or null when it is not valid event-time text."""
     text = _col(text)
-    return F.when(text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)))
+    return F.when(text.rlike(pattern), F.try_to_timestamp(text, F.lit(fmt)))
 
 
 def valid_event_time(text: Column | str) -> Column:

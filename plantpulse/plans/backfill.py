@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.operators.cleaning import clean_readings
+from plantpulse.operators.recovery import recover_readings
 from plantpulse.operators.windows import window_stats
 from plantpulse.schema import ALERT_THRESHOLD, WINDOW_SIZE, WINDOW_SLIDE
 from plantpulse.session import work_dir
@@ -35,3 +36,14 @@ def backfill_gold(spark: SparkSession, bronze: DataFrame, gold: DataFrame) -> Da
     gold.write.parquet(working)
     gold_from_bronze(bronze).write.mode("overwrite").parquet(working)
     return read_layer(spark, working, "gold")
+
+
+def rebuild_from_landing(spark: SparkSession, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Silver and gold tables rebuilt from landed files, with the readings that plain
+    ingestion and cleaning lose for their form. Both are written as new tables."""
+    silver_path, gold_path = work_dir(spark, "silver-recovered"), work_dir(spark, "gold-recovered")
+    recovered = recover_readings(files)
+    recovered.write.parquet(silver_path)
+    silver = read_layer(spark, silver_path, recovered.schema)
+    window_stats(silver).write.parquet(gold_path)
+    return silver, read_layer(spark, gold_path, "gold")

@@ -242,6 +242,16 @@ def watermark_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watermark.watermark_progress(silver(spark, tables_dir))
 
 
+def alert_delay_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the gold stream raised the alert of each overheated reading, if at all."""
+    return watermark.alert_delay_report(silver(spark, tables_dir))
+
+
+def clock_fault_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices whose clocks run ahead, and the data that each made the gold stream drop."""
+    return watermark.clock_fault_report(silver(spark, tables_dir))
+
+
 # Rebuild and dashboard -------------------------------------------------------------
 
 
@@ -251,6 +261,11 @@ def gold_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill.backfill_gold(spark, bronze(spark, tables_dir), gold(spark, tables_dir))
 
 
+def lost_reading_recovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rebuilt from the landed files with the readings lost for their form; gold is rebuilt from it."""
+    return backfill.rebuild_from_landing(spark, landing(spark, tables_dir))[0]
+
+
 def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dashboard report and widget over the current layer files, as one long
     frame. The ingestion count covers the hour up to the newest bronze batch, so

@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantpulse.schema import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
+from plantpulse.functions import is_hot
+from plantpulse.schema import ALERT_THRESHOLD, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 
 _US = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
 
@@ -61,6 +62,19 @@ def _dropped_windows(ts: str, watermark: str, size: str, slide: str):
     ).cast("int")
 
 
+def closing_batches(ends: DataFrame, marks: DataFrame) -> DataFrame:
+    """``ends`` with ``_closing_batch``: the first batch whose watermark after it is at or
+    past ``_end_us``, null while there is none. ``ends`` has one row per window end."""
+    columns = ends.columns
+    timeline = ends.withColumn("_batch", F.lit(None).cast("timestamp")).unionByName(
+        marks.select(F.unix_micros("watermark_after").alias("_end_us"), F.col("_ingested_time").alias("_batch")),
+        allowMissingColumns=True)
+    # Nulls sort last, so an end comes after the batches whose watermark equals it.
+    later = Window.orderBy(F.desc("_end_us"), F.desc("_batch")).rowsBetween(Window.unboundedPreceding, 0)
+    return timeline.withColumn("_closing_batch", F.last("_batch", ignorenulls=True).over(later)).filter(
+        F.col("_batch").isNull()).select(*columns, "_closing_batch")
+
+
 def late_reading_report(
     silver: DataFrame,
     lateness: str = WATERMARK_DELAY,
@@ -120,20 +134,7 @@ def watermark_progress(
     )
     per_end = kept.select("device_id", "_end_us").distinct().groupBy("_end_us").agg(F.count(F.lit(1)).alias("_windows"))
 
-    # Order window ends with batch watermarks; a window closes in the first batch
-    # whose watermark after is at or past its end.
-    ends = per_end.select(
-        F.col("_end_us").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("timestamp").alias("_batch"), "_windows"
-    )
-    batches = marks.select(
-        F.unix_micros("watermark_after").alias("_t"), F.lit(1).alias("_kind"), F.col("_ingested_time").alias("_batch"),
-        F.lit(0).cast("long").alias("_windows"),
-    )
-    timeline = ends.unionByName(batches)
-    latest_first = Window.orderBy(F.desc("_t"), F.desc("_kind"), F.desc("_batch")).rowsBetween(Window.unboundedPreceding, 0)
-    closing = timeline.select(
-        "_kind", "_windows", F.last("_batch", ignorenulls=True).over(latest_first).alias("_closing_batch")
-    ).filter((F.col("_kind") == 0) & F.col("_closing_batch").isNotNull())
+    closing = closing_batches(per_end, marks).filter(F.col("_closing_batch").isNotNull())
     closed = closing.groupBy(F.col("_closing_batch").alias("_ingested_time")).agg(
         F.sum("_windows").alias("windows_closed")
     )
@@ -152,3 +153,71 @@ def watermark_progress(
         )
         .orderBy("_ingested_time")
     )
+
+
+def alert_delay_report(
+    silver: DataFrame,
+    lateness: str = WATERMARK_DELAY,
+    size: str = WINDOW_SIZE,
+    slide: str = WINDOW_SLIDE,
+    threshold: float = ALERT_THRESHOLD,
+) -> DataFrame:
+    """Each overheated reading (above ``threshold`` or NaN) with the first window that
+    counts it, when the gold stream wrote that window, and how long after the reading.
+
+    The outcome is RAISED; OPEN if no batch has closed the window yet, with no time; or
+    MISSED if the reading came too late for all of its windows, with no window either."""
+    size_us, slide_us = _micros(size), _micros(slide)
+    per_reading = size_us // slide_us
+    marks = batch_watermarks(silver, lateness)
+    hot = silver.filter(is_hot("temperature", threshold)).select(
+        "device_id", "timestamp", "temperature", "_input_file_name", "_position", "_ingested_time"
+    ).join(marks.select("_ingested_time", "watermark_before"), "_ingested_time")
+    dropped = _dropped_windows("timestamp", "watermark_before", size, slide)
+    first_start = F.floor(F.unix_micros("timestamp") / F.lit(slide_us)) - F.lit(per_reading - 1)
+    placed = hot.withColumn("_end_us", F.when(dropped < per_reading, (first_start + dropped) * F.lit(slide_us) + F.lit(size_us)))
+    ends = placed.filter("_end_us IS NOT NULL").select("_end_us").distinct()
+    raised = F.col("_closing_batch")
+    return placed.join(closing_batches(ends, marks), "_end_us", "left").select(
+        "device_id", "timestamp", "temperature", "_input_file_name", "_position", "_ingested_time",
+        F.timestamp_micros(F.col("_end_us") - F.lit(size_us)).alias("window_start"),
+        raised.alias("alert_at"),
+        ((F.unix_micros(raised) - F.unix_micros("timestamp")) / F.lit(1_000_000)).alias("delay_seconds"),
+        F.when(F.col("_end_us").isNull(), "MISSED").when(raised.isNull(), "OPEN").otherwise("RAISED").alias("outcome"))
+
+
+def clock_fault_report(
+    silver: DataFrame,
+    lateness: str = WATERMARK_DELAY,
+    size: str = WINDOW_SIZE,
+    slide: str = WINDOW_SLIDE,
+) -> DataFrame:
+    """Devices that sent readings from the future: how many, how far ahead, and how many
+    window contributions of the whole fleet the gold stream dropped because of them.
+
+    A contribution counts if the watermark that its batch met dropped it, and the one that
+    readings with a right clock had set would not have. The device whose reading set the
+    watermark bears it; of equal timestamps, the first by device id."""
+    slide_us = _micros(slide)
+    early = F.col("timestamp") > F.col("_ingested_time")
+    ahead = F.struct((-F.unix_micros("timestamp")).alias("t"), "device_id")
+    # All readings of a batch and minute share their windows, and so their fate.
+    minutes = silver.groupBy("_ingested_time", F.floor(F.unix_micros("timestamp") / F.lit(slide_us)).alias("_slot")).agg(
+        F.count("*").alias("readings"), F.max("timestamp").alias("timestamp"),
+        F.max(F.when(~early, F.col("timestamp"))).alias("fair"), F.min(F.when(early, ahead)).alias("ahead"))
+    before = Window.orderBy("_ingested_time").rowsBetween(Window.unboundedPreceding, -1)
+    delay = F.expr(f"INTERVAL {lateness}")
+    marks = minutes.groupBy("_ingested_time").agg(
+        F.max("timestamp").alias("newest"), F.max("fair").alias("fair"), F.min("ahead").alias("ahead")
+    ).select(
+        "_ingested_time", (F.max("newest").over(before) - delay).alias("watermark"),
+        (F.max("fair").over(before) - delay).alias("fair_watermark"), F.min("ahead").over(before)["device_id"].alias("device_id"))
+    lost = _dropped_windows("timestamp", "watermark", size, slide) - _dropped_windows("timestamp", "fair_watermark", size, slide)
+    charged = minutes.select("_ingested_time", "timestamp", "readings").join(marks, "_ingested_time").groupBy("device_id").agg(
+        F.sum(lost * F.col("readings")).alias("contributions_lost"))
+    lead = (F.unix_micros("timestamp") - F.unix_micros("_ingested_time")) / F.lit(1_000_000)
+    return silver.filter(early).groupBy("device_id").agg(
+        F.count("*").alias("early_readings"), F.max(lead).alias("largest_lead_seconds")
+    ).join(charged, "device_id", "left").select(
+        "device_id", "early_readings", "largest_lead_seconds",
+        F.coalesce("contributions_lost", F.lit(0)).cast("long").alias("contributions_lost"))
