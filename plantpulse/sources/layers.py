@@ -51,17 +51,14 @@ def stream_layer(
     path: str,
     schema: T.StructType | str,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Tail a layer table: each trigger emits the rows of newly committed files,
-    at most so many files or, where no number is given, so many bytes."""
+    at most so many files where a number is given."""
     if isinstance(schema, str):
         schema = LAYER_SCHEMAS[schema]
     reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    elif max_bytes_per_trigger is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
 
 

@@ -240,14 +240,14 @@ def test_running_layers_take_in_empty_files(spark, tmp_path):
     assert named() == expected
 
 
-def run_in_parts(spark, tmp_path, start, batches):
+def run_in_parts(spark, tmp_path, start, stored, batches):
     """Run a stream once per batch of silver rows, each time from its checkpoint."""
     silver, out = str(tmp_path / "silver"), str(tmp_path / "out")
     for rows in batches:
         spark.createDataFrame(rows, SILVER).repartition(3).write.mode("append").parquet(silver)
         start(spark, silver, out, str(tmp_path / "ckpt"), AVAILABLE_NOW).awaitTermination()
     start(spark, silver, out, str(tmp_path / "ckpt"), AVAILABLE_NOW).awaitTermination()
-    return spark.read.parquet(silver), spark.read.parquet(out)
+    return spark.read.parquet(silver), stored(spark, out)
 
 
 def test_a_device_is_notified_when_it_turns_critical(spark, tmp_path):
@@ -257,19 +257,33 @@ def test_a_device_is_notified_when_it_turns_critical(spark, tmp_path):
     rows = [(d, at("10:00:00") + dt.timedelta(seconds=i), t, 50.0, "OK", "f", at("11:00:00") + dt.timedelta(minutes=i // 7), i)
             for d, values in temps.items() for i, t in enumerate(values)]
     batches = [[r for r in rows if r[7] // 7 == k] for k in range(5)]
-    _, told = run_in_parts(spark, tmp_path, notifications.start_notifications, batches)
+    _, told = run_in_parts(spark, tmp_path, notifications.start_notifications, notifications.sent_notifications, batches)
     assert told.columns == [f.name for f in notifications.NOTIFICATIONS.fields]
     assert sorted((str(r["device_id"]), r["_position"], norm(r["temperature"])) for r in told.collect()) == [
         ("None", 0, 99.0), ("a", 0, 90.0), ("a", 31, "NaN"), ("b", 5, "NaN")]
 
 
+def test_notifications_of_a_device_with_most_readings(spark):
+    """Cut into ranges, a busy device's readings give the same as in one piece."""
+    rows = [("busy" if i % 10 else f"d{i % 30}", at("10:00:00") + dt.timedelta(seconds=i // 3), 95.0 if i * i % 97 == 1 else 20.0, 50.0, "OK", "f",
+             at("11:00:00"), i) for i in range(3000)]
+    silver = spark.createDataFrame(rows, SILVER)
+    none = spark.createDataFrame([], notifications.LAST_READINGS)
+    whole = notifications.turning_critical(silver, none, spread=False)
+    assert whole.filter("device_id = 'busy'").count() > 20
+    assert rows_of(notifications.turning_critical(silver, none)) == rows_of(whole)
+    first, second = silver.filter("_position < 1500"), silver.filter("_position >= 1500")
+    parts = notifications.turning_critical(first, none).union(notifications.turning_critical(second, notifications.next_last(first, none)))
+    assert rows_of(parts) == rows_of(whole)
+
+
 def test_each_reading_is_kept_once(spark, tmp_path):
     nan, t = float("nan"), at("10:00:00")
     readings = [("a", t, 0.0, 1.0, "OK"), ("a", t, -0.0, 1.0, "OK"), ("a", t, nan, 1.0, None), ("a", t, None, 1.0, None),
                 ("a ", t, 0.0, 1.0, "OK"), ("A", t, 0.0, 1.0, "OK"), ("a", t, 0.0, 1.0, "null")]
     batches = [[(*r, f"f{9 - copy}", at("11:00:00") + dt.timedelta(minutes=step), i) for copy in range(3) for i, r in enumerate(readings[:4 + step])]
                for step in range(4)]
-    silver, kept = run_in_parts(spark, tmp_path, unique.start_unique_readings, batches)
+    silver, kept = run_in_parts(spark, tmp_path, unique.start_unique_readings, unique.kept_readings, batches)
     # The first two readings are equal; the others differ. Within a batch, file f7 comes first.
     assert sorted((r["_ingested_time"].minute, r["_input_file_name"], r["_position"]) for r in kept.collect()) == [
         (0, "f7", 0), (0, "f7", 2), (0, "f7", 3), (1, "f7", 4), (2, "f7", 5), (3, "f7", 6)]
