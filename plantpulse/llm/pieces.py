@@ -4,8 +4,8 @@ The encoder walks over a text once. At each position it keeps the one piece that
 can end there: a piece whose pair with the piece before it is what merging the
 two would give again. Only as many positions as the longest piece has characters
 can still be built upon; when the paths back from all of them meet in one
-boundary, the ids up to it are final and leave memory. So memory does not grow
-with the text. Ids equal those of the SentencePiece library, but for a literal
+boundary, the ids up to it are final. Words are taken from the text in blocks. So
+of a long text only its ids, as packed numbers, are held beside it. Ids equal those of the SentencePiece library, but for a literal
 U+2581, which the library turns into a blank and this encoder keeps as bytes.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,6 +26,11 @@ from plantpulse.llm.tables import documents
 BLANK = "▁"
 #: Words that a task remembers, and the longest one worth remembering.
 REMEMBERED, REMEMBERED_CHARS = 400_000, 40
+#: Characters of a text that are split into words at a time.
+BLOCK_CHARS = 65_536
+
+_WORDS = re.compile(" +[^ ]*")
+_WORD_END = re.compile("(?<! ) ")
 
 
 def read_pieces(model_file: str) -> list[tuple[str, float, str]]:
@@ -122,10 +127,10 @@ class PieceCoder:
                 yield from self._between(text, done, common, back)
                 back, done = {p: piece for p, piece in back.items() if p >= common}, common
 
-    def _word(self, word: str) -> tuple[int, ...]:
+    def _word(self, word: str) -> Iterable[int]:
         """Ids of a word with its blank. Short words that begin alike share the pieces of what they have in common."""
         if len(word) > REMEMBERED_CHARS:
-            return tuple(self.stream(word))
+            return self.stream(word)
         if len(self.words) >= REMEMBERED:
             self.words.clear()
         if len(self.beginnings) >= 3 * REMEMBERED:
@@ -140,13 +145,26 @@ class PieceCoder:
         ids = self.words[word] = tuple(self._between(word, 0, len(word), back))
         return ids
 
+    def _blocks(self, text: str) -> Iterator[list[str]]:
+        """A text's words with the blanks before them, some at a time."""
+        if not self.by_word:
+            yield [text]
+            return
+        start = 0
+        while start < len(text):
+            # A block ends where blanks begin, so that no word is cut.
+            cut = _WORD_END.search(text, start + BLOCK_CHARS) if len(text) - start > BLOCK_CHARS else None
+            end = cut.start() if cut else len(text)
+            yield _WORDS.findall(text, start, end)
+            start = end
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; an empty text has none."""
         if not text:
             return np.zeros(0, dtype=np.int32)
-        words = re.findall(" +[^ ]*", " " + text) if self.by_word else [" " + text]
         known = self.words.get
-        return np.fromiter(chain.from_iterable([known(w) or self._word(w) for w in words]), dtype=np.int32)
+        blocks = [np.fromiter(chain.from_iterable([known(w) or self._word(w) for w in words]), dtype=np.int32) for words in self._blocks(" " + text)]
+        return blocks[0] if len(blocks) == 1 else np.concatenate(blocks)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded."""

@@ -91,10 +91,12 @@ def judge_urls(pages: DataFrame, listed: dict[str, str] | None = None, otherwise
     best = F.struct((-F.col("confidence")).alias("c"), (-F.col("support")).alias("s"), "needs", "verdict")
     matched = open_sets.select("tokens", F.explode("tokens").alias("token")).join(index, "token").filter(
         F.size(F.array_except("needs", "tokens")) == 0).groupBy("tokens").agg(F.min(best).alias("best"))
-    return judged.join(matched, "tokens", "left").select(
-        "page_id", "host", "path", "rule",
-        F.coalesce("listed", F.when(F.col("rule").isNull(), F.col("best.verdict")), F.lit(otherwise)).alias("verdict"),
-        F.when(F.col("rule").isNull(), F.col("best.needs")).alias("mined"))
+    columns = ["page_id", "host", "path", "rule"]
+    # URLs that need no mined rule stay out of the join: many have equal tokens, or none.
+    decided = judged.filter("listed IS NOT NULL OR tokens IS NULL").select(
+        *columns, F.coalesce("listed", F.lit(otherwise)).alias("verdict"), F.lit(None).cast("array<string>").alias("mined"))
+    return decided.unionByName(judged.filter("listed IS NULL AND tokens IS NOT NULL").join(matched, "tokens", "left").select(
+        *columns, F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"), F.col("best.needs").alias("mined")))
 
 
 def url_verdicts_job(spark: SparkSession, sf_dir: str) -> DataFrame:

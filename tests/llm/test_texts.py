@@ -264,3 +264,13 @@ def test_parts_left_out_were_covered(period):
         words = [{w for at in parts if at >= least for w in range(at, at + passages.PART_WORDS)} for parts in (first, left)]
         assert words[0] == words[1]
     assert len(left) < len(first) or period > passages.PART_WORDS // 2
+
+
+def test_long_texts_are_encoded_in_blocks(monkeypatch):
+    coder = pieces.PieceCoder(pieces.read_pieces(MODEL))
+    texts = ["  a few   words, " * 20, "x" * 300 + " y", " " * 100, "one " + " " * 50 + "two"]
+    whole = [coder.encode(t).tolist() for t in texts]
+    monkeypatch.setattr(pieces, "BLOCK_CHARS", 7)
+    assert len(list(coder._blocks(texts[0]))) > 20
+    assert [coder.encode(t).tolist() for t in texts] == whole
+    assert [coder.decode(coder.encode(t)) for t in texts] == texts
