@@ -303,3 +303,21 @@ def test_corrected_gold_equals_gold_of_closed_windows(spark, tmp_path):
     assert changed == {("a", f"09:{m}"): ("REPLACE", "NORMAL") for m in range(57, 60)} | {
         ("a", "10:00"): ("REPLACE", "NORMAL"), ("a", "10:01"): ("ADD", None)} | {
         ("c", m): ("ADD", None) for m in ("09:58", "09:59", "10:00", "10:01", "10:02")}
+
+
+def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
+    """Also where the session has many; it has them again once the stream has started."""
+    silver, name = str(tmp_path / "silver"), "spark.sql.shuffle.partitions"
+    add_silver_file(spark, silver, 1, [("a", "10:00:00")])
+    before = spark.conf.get(name)
+    spark.conf.set(name, "50")
+    try:
+        query = unique.start_unique_readings(spark, silver, str(tmp_path / "out"), str(tmp_path / "ckpt"), AVAILABLE_NOW)
+        assert spark.conf.get(name) == "50"
+    finally:
+        spark.conf.set(name, before)
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+    assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
+    assert unique.kept_readings(spark, str(tmp_path / "out")).count() == 1
