@@ -321,3 +321,16 @@ def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
     assert state["numShufflePartitions"] == spark.sparkContext.defaultParallelism
     assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
     assert unique.kept_readings(spark, str(tmp_path / "out")).count() == 1
+
+
+def test_only_recently_hot_devices_have_their_last_readings_kept(spark):
+    rows = [(d, at("10:00:00") + dt.timedelta(seconds=i), 95.0 if (d, i) in {("a", 9), ("b", 1)} else 20.0, 50.0, "OK", "f", at("11:00:00"), i)
+            for d in "abc" for i in range(20)]
+    kept = notifications.next_last(spark.createDataFrame(rows, SILVER), spark.createDataFrame([], notifications.LAST_READINGS))
+    assert {(r["device_id"], r["count"]) for r in kept.groupBy("device_id").count().collect()} == {("a", 15)}
+
+
+def test_many_devices_are_not_cut_into_ranges(spark, monkeypatch):
+    monkeypatch.setattr(rolling_state, "FEW_READINGS", 100)
+    readings = lambda devices: spark.range(1000).select((F.col("id") % devices).cast("string").alias("device_id"))
+    assert not rolling_state.has_busy_device(readings(10)) and rolling_state.has_busy_device(readings(9))
