@@ -116,6 +116,20 @@ def test_a_busy_device_fits_into_one_large_batch(spark, tmp_path, monkeypatch):
     assert BatchTable(spark, f"{out}/history", rolling_state.HISTORY_ROWS).latest()[1].groupBy("device_id").count().filter("count > 14").isEmpty()
 
 
+def test_history_has_one_row_per_device(spark):
+    """However long it is; the readings after it still see all that it stands for."""
+    temps = [95.0, None, 20.04, float("nan"), 21.0, 22.5, None] + [20.0 + i / 8 for i in range(30)]
+    rows = [(d, at("10:00:00") + dt.timedelta(seconds=i), t, 50.0, "OK", "f", at("11:00:00"), i) for d in ("a", "b", None) for i, t in enumerate(temps)]
+    silver, none = spark.createDataFrame(rows, SILVER), spark.createDataFrame([], rolling_state.HISTORY_ROWS)
+    parts, history = [], none
+    for first, last in ((0, 3), (3, 5), (5, 22), (22, 37)):
+        parts.append(rolling_state.rolling_batch(silver.filter(f"_position >= {first} AND _position < {last}"), history))
+        history = spark.createDataFrame(rolling_state.next_history(history, parts[-1]).collect(), rolling_state.HISTORY_ROWS)
+        assert sorted((str(r["device_id"]), len(r["_last"])) for r in history.collect()) == [(d, min(last, 14)) for d in ("None", "a", "b")]
+    seen = [r for part in parts for r in rows_of(part.drop("_range", "_rank"))]
+    assert sorted(seen, key=str) == sorted(rows_of(rolling_state.rolling_batch(silver, none).drop("_range", "_rank")), key=str)
+
+
 def test_a_stored_batch_is_not_stored_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "numbers"), spark.range(0).schema)
     assert table.latest()[0] == -1 and table.all().count() == 0
