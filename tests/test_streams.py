@@ -11,6 +11,7 @@ from plantpulse.operators.rolling import rolling_alerts
 from plantpulse.operators.windows import window_stats
 from plantpulse.plans.late_repair import repair_late_gold
 from plantpulse.schema import BRONZE, SILVER
+from plantpulse.session import stream_settings
 from plantpulse.sources import read_layer, stream_layer, write_layer
 from plantpulse.streaming import layers, live, notifications, rolling_state, unique, window_state
 from plantpulse.streaming.batches import BatchTable
@@ -337,6 +338,17 @@ def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
     assert unique.kept_readings(spark, str(tmp_path / "out")).count() == 1
 
 
+def test_checkpoints_in_mounted_folders_are_written_plainly(spark, tmp_path):
+    name = "spark.sql.streaming.checkpointFileManagerClass"
+    before = spark.conf.get(name, None)
+    with stream_settings(spark, str(tmp_path / "checkpoint")):
+        assert spark.conf.get(name, "").endswith(".FileSystemBasedCheckpointFileManager")
+    assert spark.conf.get(name, None) == before
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.plant.link./shared", f"file://{tmp_path}")
+    with stream_settings(spark, "viewfs://plant/shared/checkpoint"):
+        assert spark.conf.get(name, None) == before
+
+
 def test_only_recently_hot_devices_have_their_last_readings_kept(spark):
     rows = [(d, at("10:00:00") + dt.timedelta(seconds=i), 95.0 if (d, i) in {("a", 9), ("b", 1)} else 20.0, 50.0, "OK", "f", at("11:00:00"), i)
             for d in "abc" for i in range(20)]
