@@ -12,7 +12,7 @@ from plantpulse.operators.windows import window_stats
 from plantpulse.plans.late_repair import repair_late_gold
 from plantpulse.schema import BRONZE, SILVER
 from plantpulse.session import stream_settings
-from plantpulse.sources import read_layer, stream_layer, write_layer
+from plantpulse.sources import landing, read_layer, stream_layer, write_layer
 from plantpulse.streaming import layers, live, notifications, rolling_state, unique, window_state
 from plantpulse.streaming.batches import BatchTable
 
@@ -255,6 +255,21 @@ def test_running_layers_take_in_empty_files(spark, tmp_path):
     assert named() == expected
 
 
+def test_noted_empty_files_are_not_looked_up_again(spark, tmp_path, monkeypatch):
+    zone, notes = tmp_path / "zone", str(tmp_path / "notes")
+    zone.mkdir()
+    (zone / "a.json").touch()
+    assert landing.note_empty_files(spark, str(zone), notes) == 1
+    read = []
+    monkeypatch.setattr(landing, "read_layer", lambda *args: read.append(args) or read_layer(*args))
+    assert landing.note_empty_files(spark, str(zone), notes) == 0 and not read
+    (zone / "b.json").touch()
+    assert landing.note_empty_files(spark, str(zone), notes) == 1
+    landing._noted.clear()  # as after a restart
+    assert landing.note_empty_files(spark, str(zone), notes) == 0
+    assert rows_of(read_layer(spark, notes, landing.EMPTY_FILES)) == [repr((f"file:{zone}/{name}.json",)) for name in "ab"]
+
+
 def run_in_parts(spark, tmp_path, start, stored, batches):
     """Run a stream once per batch of silver rows, each time from its checkpoint."""
     silver, out = str(tmp_path / "silver"), str(tmp_path / "out")
